@@ -12,3 +12,18 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """Stream the Parquet files of table ``name`` under ``root`` as they appear.
+
+    The schema is taken from the files present now; a file stream needs a
+    directory, so files are picked by name inside ``root``.
+    """
+    schema = spark.read.parquet(table_path(root, name)).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(root)
+    )
