@@ -310,3 +310,12 @@ def run_repeated_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_distinct_customers_per_segment(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_customers_per_segment(*_inputs(spark, root))
+
+
+def run_customer_order_analysis(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerline.session import new_work_path
+    from ledgerline.sources.files import write_sections
+
+    report = customer_order_analysis(read_table(spark, root, "customer_master"), read_table(spark, root, "customer_orders"))
+    write_sections(report.sections, new_work_path(spark, "customer_order_analysis"))
+    return report["summary"]

@@ -343,3 +343,43 @@ def run_sales_aggregation_report(spark: SparkSession, root: str) -> DataFrame:
 
 def run_visual_kpi_report(spark: SparkSession, root: str) -> DataFrame:
     return visual_kpi_report(read_table(spark, root, "retail_sales"))["summary"]
+
+
+def frequent_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products on at least ``share`` of all sales lines, with their line counts.
+
+    Counts come from a map-side-combined aggregation, so they are exact (and
+    therefore within any stated error bound); the threshold is compared with
+    the total line count from a one-row aggregate.
+    """
+    counts = lines.where(F.col("product").isNotNull()).groupBy("product").agg(F.count(F.lit(1)).alias("approx_lines"))
+    total = lines.agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        counts.crossJoin(F.broadcast(total))
+        .where(F.col("approx_lines") >= F.lit(share) * F.col("_n"))
+        .select("product", "approx_lines")
+        .orderBy(F.col("approx_lines").desc(), "product")
+    )
+
+
+def line_total_quartiles(lines: DataFrame) -> DataFrame:
+    """Exact q1, median and q3 of all non-null line totals (repeats counted).
+
+    Uses the distributed exact quantile operator: line totals have many
+    distinct values, so no single task may hold them all.
+    """
+    from ledgerline.operators.quantiles import exact_quantiles
+
+    q = exact_quantiles(lines.select("line_total"), "line_total", {"q1": 0.25, "median": 0.5, "q3": 0.75}, count_alias="lines")
+    total = lines.agg(F.count("line_total").alias("lines"))
+    return total.join(q.drop("lines"), F.lit(True), "left").select(
+        "lines", *[F.col(c).cast("double").alias(c) for c in ("q1", "median", "q3")]
+    )
+
+
+def run_frequent_products(spark: SparkSession, root: str) -> DataFrame:
+    return frequent_products(_lines(spark, root))
+
+
+def run_line_total_exact_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    return line_total_quartiles(_lines(spark, root))
