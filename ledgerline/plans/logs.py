@@ -27,7 +27,7 @@ from ledgerline.functions.money import ratio_half_even, round_half_even
 from ledgerline.functions.parsing import parse_number, parse_utc_timestamp
 from ledgerline.functions.text import is_blank
 from ledgerline.operators.quantiles import exact_quantiles, exact_quantiles_from_counts
-from ledgerline.session import new_work_path, use_utc
+from ledgerline.session import materialize, new_work_path, spread, use_utc
 from ledgerline.sources.files import write_sections
 from ledgerline.sources.jsonl import nested_text, parse_objects
 from ledgerline.tables import read_table
@@ -64,12 +64,17 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(lines: DataFrame) -> DataFrame:
-    """Object lines with parsed instant, numeric status and latency (before filling)."""
-    p = parsed_lines(lines).where(F.col("_kind") == "object")
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every non-blank line with its kind and, for objects, the parsed instant,
+    numeric status and latency (before filling). The raw text is kept only
+    for lines that are not objects, for the quarantine."""
+    p = parsed_lines(lines).where(F.col("_kind") != "blank")
     return p.select(
         "line_no",
         "received_at",
+        "source_file",
+        F.col("_kind").alias("kind"),
+        F.when(F.col("_kind") != "object", F.col("line")).alias("bad_line"),
         F.col("timestamp").alias("timestamp_text"),
         parse_utc_timestamp("timestamp").alias("ts"),
         "endpoint",
@@ -79,6 +84,11 @@ def typed_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def typed_records(lines: DataFrame) -> DataFrame:
+    """Object lines with parsed instant, numeric status and latency (before filling)."""
+    return typed_lines(lines).where(F.col("kind") == "object").drop("kind", "bad_line", "source_file")
+
+
 def unparseable_timestamps(lines: DataFrame) -> DataFrame:
     """Object lines dropped because their timestamp cannot be read."""
     return typed_records(lines).where(F.col("ts").isNull()).select(
@@ -92,7 +102,7 @@ def latency_statistics(kept: DataFrame) -> DataFrame:
     All values are exact decimals; the fences are null when no record has a
     latency.
     """
-    counts = kept.groupBy("latency").agg(F.count(F.lit(1)).alias("_w"))
+    counts = materialize(kept.groupBy("latency").agg(F.count(F.lit(1)).alias("_w")), "latency_counts")
     present = counts.where(F.col("latency").isNotNull())
     totals = counts.agg(
         F.coalesce(F.sum(F.when(F.col("latency").isNotNull(), F.col("_w"))), F.lit(0)).cast("bigint").alias("value_count"),
@@ -127,6 +137,7 @@ def anomaly_rule(latency: F.Column, status: F.Column) -> F.Column:
 class LogFrames:
     """Lazy frames of one preprocessing run."""
 
+    typed: DataFrame
     kept: DataFrame
     stats: DataFrame
     flagged: DataFrame
@@ -138,10 +149,14 @@ class LogFrames:
 
 
 def preprocess(lines: DataFrame) -> LogFrames:
-    """Parse, drop, fill and flag; ``flagged`` keeps unrounded helper columns."""
-    records = typed_records(lines)
-    kept = records.where(F.col("ts").isNotNull())
-    stats = latency_statistics(kept)
+    """Parse, drop, fill and flag; ``flagged`` keeps unrounded helper columns.
+
+    Lines are parsed once: the kept typed records and the latency statistics
+    are written to the checkpoint folder, and every section reads them.
+    """
+    typed = materialize(typed_lines(spread(lines)), "parsed_log_lines")
+    kept = typed.where((F.col("kind") == "object") & F.col("ts").isNotNull())
+    stats = materialize(latency_statistics(kept), "latency_statistics")
     joined = kept.crossJoin(F.broadcast(stats.select("median", "lower", "upper")))
     filled_latency = F.coalesce(F.col("latency"), F.col("median"))
     filled_status = F.coalesce(F.col("status_num"), F.lit(0))
@@ -161,7 +176,14 @@ def preprocess(lines: DataFrame) -> LogFrames:
         is_blank("endpoint").alias("filled_endpoint"),
         is_blank("method").alias("filled_method"),
     )
-    return LogFrames(kept, stats, flagged)
+    return LogFrames(typed, kept, stats, flagged)
+
+
+def quarantine(frames: LogFrames) -> DataFrame:
+    """Lines that are not JSON objects, from the same parse as the records."""
+    return frames.typed.where(F.col("kind") != "object").select(
+        "line_no", "source_file", F.col("bad_line").alias("line"), F.col("kind").alias("reason")
+    )
 
 
 def log_summary(frames: LogFrames) -> DataFrame:
@@ -331,7 +353,7 @@ def preprocess_logs(lines: DataFrame) -> LogReport:
             "response_time_bounds": response_time_bounds(frames),
             "anomalies": anomalies(frames),
             "outliers": outliers(frames),
-            "bad_lines": bad_lines(lines),
+            "bad_lines": quarantine(frames),
         }
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import round_half_even
 from ledgerline.operators.diff import keyed_diff, positional_diff
 from ledgerline.plans.sales import SALES_SCHEMA, _section_rows, rounded_daily, sales_lines
+from ledgerline.session import materialize
 from ledgerline.sources.files import read_json_arrays, write_json_arrays
 from ledgerline.tables import read_table
 
@@ -81,14 +82,34 @@ class Reconciliation:
 
 
 def reconcile(json_side: DataFrame, parquet_side: DataFrame, n: int = 3) -> Reconciliation:
-    """Verdict with both sides' sections and their positional differences."""
-    aggs = side_aggregations(json_side, parquet_side, n)
+    """Verdict with both sides' sections and their positional differences.
+
+    Each side is scanned once: its sections (one row per day, category and
+    top product) and its record count are written to the shared folder, and
+    all four report sections read those small tables.
+    """
+    a = materialize(side_sections(json_side, n), "json_sections")
+    b = materialize(side_sections(parquet_side, n), "parquet_sections")
+    counts = materialize(
+        json_side.agg(F.count(F.lit(1)).alias("json_record_count")).crossJoin(
+            parquet_side.agg(F.count(F.lit(1)).alias("parquet_record_count"))
+        ),
+        "record_counts",
+    )
+    diffs = positional_diff(
+        a.withColumn("index", F.col("position") - 1), b.withColumn("index", F.col("position") - 1),
+        ["section", "index"], ["label", "sales", "quantity"], SIDES,
+    ).orderBy("section", "index")
+    summary = counts.crossJoin(diffs.agg(F.count(F.lit(1)).alias("_d"))).select(
+        "json_record_count", "parquet_record_count", (F.col("_d") == 0).alias("is_equivalent")
+    )
+    order = ["section", "position"]
     return Reconciliation(
         {
-            "summary": equivalence_summary(json_side, parquet_side, n),
-            "json_aggregations": aggs.where(F.col("side") == "json").drop("side"),
-            "parquet_aggregations": aggs.where(F.col("side") == "parquet").drop("side"),
-            "differences": section_differences(json_side, parquet_side, n),
+            "summary": summary,
+            "json_aggregations": a.orderBy(*order),
+            "parquet_aggregations": b.orderBy(*order),
+            "differences": diffs,
         }
     )
 

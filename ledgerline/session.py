@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC wall clock for all date formatting, adaptive
 # execution so shuffle partition counts follow the data and skewed join keys are
@@ -70,3 +70,32 @@ def new_work_path(spark: SparkSession, job: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "ledgerline", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and continue from the written copy.
+
+    Used where several sections or statistics read the same expensive
+    intermediate (parsed logs, cleaned orders): it is computed once, in a
+    single job, and a lost executor re-reads the files instead of recomputing
+    the lineage. (An RDD checkpoint would run the plan twice: once to count,
+    once to write.)
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan has fewer.
+
+    A small file with a single row group is read by one task; row-wise parsing
+    of it would then use one core. Large inputs already have enough splits
+    and are left alone, so no shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

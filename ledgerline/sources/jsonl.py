@@ -54,7 +54,9 @@ def parse_objects(df: DataFrame, line_col: str, fields: Sequence[str]) -> DataFr
     """
     line = F.col(line_col)
     parsed = F.from_json(line, text_schema(fields), STRICT_JSON)
-    with_parsed = df.withColumn("_p", parsed)
+    # Produced by a generator so that the parse runs once per line: filters on
+    # the parsed fields cannot be pushed below it and re-inline the parser.
+    with_parsed = df.select("*", F.inline(F.array(F.struct(parsed.alias("_p")))))
     p = F.col("_p")
     kind = (
         F.when(is_blank(line), F.lit("blank"))
