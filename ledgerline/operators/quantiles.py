@@ -97,7 +97,7 @@ def exact_quantiles_from_counts(
     for name, *_ in targets:
         lo_v, hi_v, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
         cols.append((lo_v + (hi_v - lo_v) * frac).alias(name))
-    return grouped.select(*cols)
+    return grouped.where(F.col(count_alias).isNotNull()).select(*cols)
 
 
 def exact_quantiles(
