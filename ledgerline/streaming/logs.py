@@ -7,13 +7,8 @@ and method ``UNKNOWN``. Parsing and the anomaly rule are the batch job's.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerline.functions.formatting import iso_second
 from ledgerline.functions.money import ratio_half_even, round_half_even
@@ -26,8 +21,8 @@ from ledgerline.tables import read_table_stream
 # Late lines arrive at most 72 hours after their event time; state is kept an
 # hour longer than that.
 LATE_LINE_DELAY = "73 hours"
-# Repeated deliveries of a line arrive within hours; first arrivals are
-# remembered this long.
+# Repeated deliveries of a line arrive within hours; copies closer than this
+# are treated as one delivery group.
 REPEAT_HORIZON = "7 days"
 
 
@@ -88,43 +83,29 @@ def anomaly_alerts(lines: DataFrame) -> DataFrame:
     )
 
 
-FIRST_ARRIVAL = StructType(
-    [StructField("line_no", LongType()), StructField("received_at", TimestampType()), StructField("line", StringType())]
-)
-SEEN = StructType([StructField("line_no", LongType())])
-
-
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of a line text the first time it is seen."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    first = rows.loc[rows["line_no"].idxmin()]
-    state.update((int(first["line_no"]),))
-    state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + _horizon_ms())
-    yield pd.DataFrame({"line_no": [first["line_no"]], "received_at": [first["received_at"]], "line": [first["line"]]})
-
-
-def _horizon_ms() -> int:
-    days = int(REPEAT_HORIZON.split()[0])
-    return days * 24 * 3600 * 1000
+def first_arrivals(lines: DataFrame, horizon: str = REPEAT_HORIZON, bucket: str = "1 day") -> DataFrame:
+    """Earliest copy (smallest line_no) of each non-blank line text per arrival day.
 
-
-def first_arrivals(lines: DataFrame, horizon: str = REPEAT_HORIZON) -> DataFrame:
-    """One row per distinct non-blank line text, for its smallest line_no.
-
-    Lines are grouped by exact text; each group's state remembers that the
-    text was emitted and expires once the watermark on received_at has moved
-    ``horizon`` past it. Within a micro-batch the smallest line_no wins, so
-    the result does not depend on how Spark ordered rows in the shuffle.
+    An update-mode aggregation keyed by (line text, day of received_at) keeps
+    the minimum line_no over every copy it has seen, so the choice does not
+    depend on how copies were split across micro-batches or ordered in a
+    shuffle. The watermark on received_at evicts the state of past days.
+    Copies that straddle a day boundary give one row per day; the table
+    reader (:func:`first_arrivals_table`) keeps the earliest per text, which
+    makes the result exact for the whole stream.
     """
     src = lines.where(~is_blank("line")).select("line_no", "received_at", "line").withWatermark("received_at", horizon)
-    return src.groupBy("line").applyInPandasWithState(
-        _first_arrival, FIRST_ARRIVAL, SEEN, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    return src.groupBy("line", F.window("received_at", bucket).alias("w")).agg(
+        F.min_by(F.struct("line_no", "received_at"), "line_no").alias("first")
+    ).select(F.col("w.start").alias("arrival_day"), "line",
+             F.col("first.line_no").alias("line_no"), F.col("first.received_at").alias("received_at"))
+
+
+def first_arrivals_table(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line text: its first arrival, from a versioned upsert folder."""
+    rows = spark.read.parquet(path)
+    first = rows.groupBy("line").agg(F.min_by(F.struct("line_no", "received_at"), "line_no").alias("f"))
+    return first.select(F.col("f.line_no").alias("line_no"), F.col("f.received_at").alias("received_at"), "line")
 
 
 def _await(queries: list) -> None:
@@ -157,5 +138,5 @@ def run_log_stream_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
 def run_log_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     base = new_work_path(spark, "log_stream_dedup")
     firsts = first_arrivals(read_table_stream(spark, root, "api_log_lines"))
-    _await([append_parquet(firsts, f"{base}/first_arrivals", f"{base}/_checkpoint")])
-    return spark.read.parquet(f"{base}/first_arrivals")
+    _await([versioned_upsert(firsts, f"{base}/first_arrivals", f"{base}/_checkpoint")])
+    return first_arrivals_table(spark, f"{base}/first_arrivals")

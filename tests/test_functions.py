@@ -4,8 +4,6 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
-
 from ledgerline.functions.formatting import iso_second, plain_decimal
 from ledgerline.functions.money import line_total, ratio_half_even, to_amount
 from ledgerline.functions.parsing import parse_iso_date, parse_number, parse_utc_timestamp
@@ -96,4 +94,3 @@ def test_plain_decimal(spark):
     df = spark.createDataFrame([(Decimal("25.00"),), (Decimal("10.50"),), (Decimal("100.00"),), (Decimal("0.05"),)],
                                "v decimal(38,2)")
     assert [r.t for r in df.select(plain_decimal("v").alias("t")).collect()] == ["25", "10.5", "100", "0.05"]
-    assert F is not None
