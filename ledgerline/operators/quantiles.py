@@ -14,7 +14,8 @@ value is computed in parallel instead:
 
 Every step is a deterministic function of the input, so a lost task recomputes
 the same answer, and a group holding a third of all rows is still spread over
-``buckets`` tasks.
+``buckets`` tasks. Distinct-value tables that the planner bounds as small
+skip the range cut and are ranked in one window per group.
 """
 
 from __future__ import annotations
@@ -30,6 +31,51 @@ def _prob(q: float) -> F.Column:
     return F.lit(Decimal(str(q))).cast("decimal(12,10)")
 
 
+# Distinct-value tables whose estimated size is at most this many bytes are
+# ranked with one window per group; larger ones use the bucketed plan.
+SINGLE_RUN_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (an upper bound for aggregates of a scan)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
+
+def _ranked_bucketed(counts: DataFrame, value: str, by: list[str], buckets: int) -> DataFrame:
+    fractions = [i / buckets for i in range(1, buckets)]
+    splits = counts.groupBy(*by).agg(
+        F.percentile_approx(value, fractions, 10000).alias("_splits") if fractions else F.array().alias("_splits"),
+        F.sum("_c").alias("_n"),
+    )
+    if by:
+        tagged = counts.join(splits, by)
+    else:
+        tagged = counts.crossJoin(F.broadcast(splits))
+    tagged = tagged.withColumn("_b", F.size(F.filter("_splits", lambda s: s < F.col(value)))).drop("_splits")
+
+    in_bucket = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = tagged.withColumn("_cum", F.sum("_c").over(in_bucket))
+    sizes = tagged.groupBy(*by, "_b").agg(F.sum("_c").alias("_bn"))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
+    ranked = ranked.join(offsets, by + ["_b"])
+    start = F.col("_off") + F.col("_cum") - F.col("_c")
+    end = F.col("_off") + F.col("_cum")
+    return ranked.select(*by, value, "_n", start.alias("_start"), end.alias("_end"))
+
+
+def _ranked_single_run(counts: DataFrame, value: str, by: list[str]) -> DataFrame:
+    running = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*by)
+    ranked = counts.select(
+        *by, value, "_c", F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(whole).alias("_n")
+    )
+    return ranked.select(
+        *by, value, "_n", (F.col("_cum") - F.col("_c")).alias("_start"), F.col("_cum").alias("_end")
+    )
+
+
 def exact_quantiles_from_counts(
     counts: DataFrame,
     value: str,
@@ -38,6 +84,7 @@ def exact_quantiles_from_counts(
     by: Sequence[str] = (),
     buckets: int = 64,
     count_alias: str = "n",
+    single_run_bytes: int = SINGLE_RUN_BYTES,
 ) -> DataFrame:
     """Quantiles of a weighted multiset given as (by..., value, weight) rows.
 
@@ -45,6 +92,11 @@ def exact_quantiles_from_counts(
     weights add. Returns one row per group that has at least one value: the
     group columns, ``count_alias`` (total weight) and one exact decimal column
     per entry of ``probabilities``.
+
+    When the planner's size estimate of the distinct (group, value) table is
+    at most ``single_run_bytes``, each group is ranked in one window (the
+    estimate bounds what any one task holds); otherwise the ranks come from
+    the bucketed plan described in the module docstring.
     """
     by = list(by)
     counts = (
@@ -52,26 +104,10 @@ def exact_quantiles_from_counts(
         .groupBy(*by, value)
         .agg(F.sum(weight).alias("_c"))
     )
-    fractions = [i / buckets for i in range(1, buckets)]
-    splits = counts.groupBy(*by).agg(
-        F.percentile_approx(value, fractions, 10000).alias("_splits") if fractions else F.array().alias("_splits"),
-        F.sum("_c").alias("_n"),
-    )
-    if by:
-        tagged = counts.join(splits, by)
+    if estimated_bytes(counts) <= single_run_bytes:
+        ranked = _ranked_single_run(counts, value, by)
     else:
-        tagged = counts.crossJoin(F.broadcast(splits))
-    tagged = tagged.withColumn("_b", F.size(F.filter("_splits", lambda s: s < F.col(value)))).drop("_splits")
-
-    in_bucket = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = tagged.withColumn("_cum", F.sum("_c").over(in_bucket))
-    sizes = tagged.groupBy(*by, "_b").agg(F.sum("_c").alias("_bn"))
-    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
-    ranked = ranked.join(offsets, by + ["_b"])
-    start = F.col("_off") + F.col("_cum") - F.col("_c")
-    end = F.col("_off") + F.col("_cum")
-    ranked = ranked.select(*by, value, "_n", start.alias("_start"), end.alias("_end"))
+        ranked = _ranked_bucketed(counts, value, by, buckets)
 
     targets = []
     for name, q in probabilities.items():
@@ -107,6 +143,7 @@ def exact_quantiles(
     by: Sequence[str] = (),
     buckets: int = 64,
     count_alias: str = "n",
+    single_run_bytes: int = SINGLE_RUN_BYTES,
 ) -> DataFrame:
     """Exact linear quantiles of ``value`` per group, nulls ignored.
 
@@ -116,4 +153,4 @@ def exact_quantiles(
     ``value`` is a decimal.
     """
     counts = df.select(*by, value).where(F.col(value).isNotNull()).withColumn("_w", F.lit(1).cast("bigint"))
-    return exact_quantiles_from_counts(counts, value, "_w", probabilities, by, buckets, count_alias)
+    return exact_quantiles_from_counts(counts, value, "_w", probabilities, by, buckets, count_alias, single_run_bytes)

@@ -157,7 +157,11 @@ def preprocess(lines: DataFrame) -> LogFrames:
     typed = materialize(typed_lines(spread(lines)), "parsed_log_lines")
     kept = typed.where((F.col("kind") == "object") & F.col("ts").isNotNull())
     stats = materialize(latency_statistics(kept), "latency_statistics")
-    joined = kept.crossJoin(F.broadcast(stats.select("median", "lower", "upper")))
+    # The statistics are one row: its values enter the plan as literals, which
+    # keeps the row-level plan a plain scan-and-project.
+    row = stats.first()
+    median, lower, upper = (F.lit(row[c]).cast(stats.schema[c].dataType) for c in ("median", "lower", "upper"))
+    joined = kept.select("*", median.alias("median"), lower.alias("lower"), upper.alias("upper"))
     filled_latency = F.coalesce(F.col("latency"), F.col("median"))
     filled_status = F.coalesce(F.col("status_num"), F.lit(0))
     flagged = joined.select(

@@ -24,7 +24,9 @@ def brute(values, q):
 def test_grouped_quantiles_match_brute_force(spark, rows):
     data = [(g, None if v is None else Decimal(v).scaleb(-2)) for g, v in rows]
     df = spark.createDataFrame(data, "g string, v decimal(10,2)")
-    got = {r.g: r for r in exact_quantiles(df, "v", QS, by=["g"], buckets=4).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "v", QS, by=["g"], buckets=4, single_run_bytes=0).collect()}
+    small = {r.g: r for r in exact_quantiles(df, "v", QS, by=["g"]).collect()}
+    assert small == got
     groups = {}
     for g, v in data:
         if v is not None:
@@ -40,7 +42,7 @@ def test_skewed_group_and_repeats(spark):
     # One group holds most rows, with many repeated values, split over many ranges.
     data = [("hot", Decimal(i % 97)) for i in range(5000)] + [("cold", Decimal(7)), ("cold", Decimal(8))]
     df = spark.createDataFrame(data, "g string, v decimal(10,0)").repartition(7)
-    got = {r.g: r for r in exact_quantiles(df, "v", QS, by=["g"], buckets=16).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "v", QS, by=["g"], buckets=16, single_run_bytes=0).collect()}
     hot = [v for g, v in data if g == "hot"]
     for name, q in QS.items():
         assert got["hot"][name] == brute(hot, q)
@@ -49,7 +51,8 @@ def test_skewed_group_and_repeats(spark):
 
 def test_global_quantiles_single_value_and_empty(spark):
     df = spark.createDataFrame([(Decimal(5),)], "v decimal(10,0)")
-    r = exact_quantiles(df, "v", QS).collect()
-    assert len(r) == 1 and r[0].median == 5 and r[0].n == 1
-    empty = spark.createDataFrame([(None,)], "v decimal(10,0)")
-    assert exact_quantiles(empty, "v", QS).collect() == []
+    for limit in (0, 1 << 30):
+        r = exact_quantiles(df, "v", QS, single_run_bytes=limit).collect()
+        assert len(r) == 1 and r[0].median == 5 and r[0].n == 1
+        empty = spark.createDataFrame([(None,)], "v decimal(10,0)")
+        assert exact_quantiles(empty, "v", QS, single_run_bytes=limit).collect() == []
