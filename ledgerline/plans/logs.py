@@ -439,3 +439,19 @@ def run_api_log_preprocessing(spark: SparkSession, root: str) -> DataFrame:
     report = preprocess_logs(_lines(spark, root))
     write_sections(report.sections, new_work_path(spark, "api_log_preprocessing"))
     return report["cleaned_logs"]
+
+
+def endpoint_daily_error_rate(frames: LogFrames) -> DataFrame:
+    """Per endpoint and UTC day: requests, server errors (status 500..599) and their rate."""
+    f = frames.flagged
+    return (
+        f.groupBy("endpoint", iso_day("ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("server_errors"))
+        .select("endpoint", "day", "requests", "server_errors",
+                (F.col("server_errors") / F.col("requests")).alias("error_rate"))
+        .orderBy("endpoint", "day")
+    )
+
+
+def run_endpoint_daily_error_rate(spark: SparkSession, root: str) -> DataFrame:
+    return endpoint_daily_error_rate(_frames(spark, root))

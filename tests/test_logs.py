@@ -177,3 +177,16 @@ def test_unparseable_timestamps(spark, lines_df):
 def test_repeated_lines(spark, lines_df):
     got = [(r.first_line_no, r.copies) for r in logs.repeated_lines(lines_df).collect()]
     assert got == [(1000, 2)]
+
+
+def test_endpoint_daily_error_rate(spark, lines_df):
+    rows, *_ = expected()
+    frames = logs.preprocess(lines_df)
+    got = {(r.endpoint, r.day): (r.requests, r.server_errors, r.error_rate)
+           for r in logs.endpoint_daily_error_rate(frames).collect()}
+    want = {}
+    for r in rows:
+        key = (r[1], r[0][:10])
+        n, e = want.get(key, (0, 0))
+        want[key] = (n + 1, e + (500 <= r[3] <= 599))
+    assert got == {k: (n, e, e / n) for k, (n, e) in want.items()}
