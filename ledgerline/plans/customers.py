@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from ledgerline.functions.money import MONEY, exact_sum, line_total, ratio_half_even, round_half_even
+from ledgerline.operators.schema import conform
 from ledgerline.operators.joins import attach_dimension, join_audit, orphans, with_match_flag
 from ledgerline.operators.ranking import top_n, top_n_per_group
 from ledgerline.tables import read_table
@@ -39,11 +40,6 @@ ORDER_SCHEMA = StructType(
 UNKNOWN_SEGMENT = "Unknown"
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select columns by name with their declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def order_lines(orders: DataFrame) -> DataFrame:
     """Typed order lines with an exact ``line_total``."""
     return conform(orders, ORDER_SCHEMA).withColumn("line_total", line_total("quantity", "unit_price"))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, DoubleType
 
 from ledgerline.functions.formatting import plain_decimal
-from ledgerline.functions.money import as_money, exact_sum, line_total, ratio_half_even, round_half_even
+from ledgerline.functions.money import exact_sum, line_total, ratio_half_even, round_half_even
 from ledgerline.operators.grouping import drop_null_keys, totals_by
+from ledgerline.operators.schema import conform
 from ledgerline.operators.ranking import top_n, top_n_per_group, with_position
 from ledgerline.tables import read_table
 
@@ -43,8 +44,8 @@ DEFAULT_INSIGHT_TEMPLATES = {
 
 
 def conform_sales(df: DataFrame) -> DataFrame:
-    """Select the five sales columns by name with their declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SALES_SCHEMA.fields])
+    """The five sales columns picked by name with their declared types (absent ones null)."""
+    return conform(df, SALES_SCHEMA)
 
 
 def sales_lines(df: DataFrame) -> DataFrame:
