@@ -42,21 +42,66 @@ def join_audit(facts: DataFrame, master: DataFrame, key: str) -> DataFrame:
     )
 
 
-def with_match_flag(facts: DataFrame, master: DataFrame, key: str, flag: str = "known") -> DataFrame:
-    """Add a boolean: does any master row hold this row's key? Rows are not multiplied."""
+def with_match_flag(facts: DataFrame, master: DataFrame, key: str, flag: str = "known",
+                    skew_share: float | None = None) -> DataFrame:
+    """Add a boolean: does any master row hold this row's key? Rows are not multiplied.
+
+    With ``skew_share``, keys holding that share of the facts are joined
+    through a broadcast of their few master keys (see :func:`skew_split_join`).
+    """
     keys = master.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
-    return facts.join(keys, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    joined = skew_split_join(facts, keys, key, "left", skew_share) if skew_share else facts.join(keys, key, "left")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def orphans(facts: DataFrame, master: DataFrame, key: str) -> DataFrame:
+def orphans(facts: DataFrame, master: DataFrame, key: str, skew_share: float | None = None) -> DataFrame:
     """Fact rows whose key no master row holds (null keys included)."""
     keys = master.where(F.col(key).isNotNull()).select(key)
+    if skew_share:
+        return skew_split_join(facts, keys, key, "left_anti", skew_share)
     return facts.join(keys, key, "left_anti")
 
 
 def attach_dimension(
-    per_key: DataFrame, master: DataFrame, key: str, columns: Sequence[str], how: str = "left"
+    per_key: DataFrame, master: DataFrame, key: str, columns: Sequence[str], how: str = "left",
+    skew_share: float | None = None,
 ) -> DataFrame:
-    """Join per-key rows to the master's ``columns``; a key on k master rows gives k rows."""
+    """Join rows to the master's ``columns``; a key on k master rows gives k rows.
+
+    Pass ``skew_share`` when ``per_key`` is row-level data whose keys may be
+    skewed; per-key aggregates have one row per key and need no split.
+    """
     dim = master.where(F.col(key).isNotNull()).select(key, *columns)
+    if skew_share:
+        return skew_split_join(per_key, dim, key, how, skew_share)
     return per_key.join(dim, key, how)
+
+
+def hot_keys(facts: DataFrame, key: str, share: float = 0.01) -> list:
+    """Keys holding at least ``share`` of all fact rows; there are at most 1/share of them.
+
+    Counted with a map-side-combined aggregation; only the qualifying keys
+    (a bounded list) reach the driver.
+    """
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = facts.agg(F.count(F.lit(1)).alias("_total"))
+    rows = counts.crossJoin(total).where(F.col("_n") >= F.lit(share) * F.col("_total")).select(key).collect()
+    return [r[0] for r in rows]
+
+
+def skew_split_join(facts: DataFrame, dim: DataFrame, key: str, how: str, share: float = 0.01) -> DataFrame:
+    """``facts.join(dim, key, how)`` that keeps hot keys out of the shuffle.
+
+    Rows whose key holds at least ``share`` of the facts are joined to a
+    broadcast of only those keys' dimension rows (at most 1/share keys), so
+    no task receives a hot key's rows from a hash partitioning; the remaining
+    rows, null keys included, take the ordinary join. ``how`` is any join type
+    whose result is decided per fact row (inner, left, left_anti, left_semi).
+    """
+    hot = hot_keys(facts, key, share)
+    if not hot:
+        return facts.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_side = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    cold_side = facts.where(F.col(key).isNull() | ~is_hot).join(dim.where(~is_hot), key, how)
+    return hot_side.unionByName(cold_side)

@@ -38,6 +38,8 @@ ORDER_SCHEMA = StructType(
     ]
 )
 UNKNOWN_SEGMENT = "Unknown"
+# Customer ids holding at least this share of order rows are joined outside the shuffle.
+HOT_KEY_SHARE = 0.01
 
 
 def order_lines(orders: DataFrame) -> DataFrame:
@@ -128,7 +130,7 @@ def top_product_per_segment(lines: DataFrame, master: DataFrame) -> DataFrame:
 def orphan_orders(lines: DataFrame, master: DataFrame) -> DataFrame:
     """Order rows whose customer id no master row holds, by order_date then order_id."""
     return (
-        orphans(lines, master, "customer_id")
+        orphans(lines, master, "customer_id", HOT_KEY_SHARE)
         .orderBy(F.col("order_date").asc_nulls_last(), F.col("order_id").asc_nulls_last())
         .select("order_id", "order_date", "customer_id", "product", _amount("line_total").alias("line_total"))
     )
@@ -136,7 +138,7 @@ def orphan_orders(lines: DataFrame, master: DataFrame) -> DataFrame:
 
 def orders_joined_left(lines: DataFrame, master: DataFrame) -> DataFrame:
     """Every left-joined row with the customer's name and segment (Unknown when unknown)."""
-    joined = attach_dimension(lines, master, "customer_id", ["customer_name", "segment"], "left")
+    joined = attach_dimension(lines, master, "customer_id", ["customer_name", "segment"], "left", HOT_KEY_SHARE)
     return joined.select(
         "order_id", "order_date", "customer_id", "customer_name",
         F.coalesce("segment", F.lit(UNKNOWN_SEGMENT)).alias("segment"),
@@ -185,7 +187,8 @@ def top_customers_by_sales(lines: DataFrame, n: int = 10) -> DataFrame:
 
 def orphan_orders_by_day(lines: DataFrame, master: DataFrame) -> DataFrame:
     """Per order day: all rows, orphan rows and orphan sales."""
-    flagged = with_match_flag(lines.where(F.col("order_date").isNotNull()), master, "customer_id")
+    flagged = with_match_flag(lines.where(F.col("order_date").isNotNull()), master, "customer_id",
+                              skew_share=HOT_KEY_SHARE)
     orphan = ~F.col("known")
     return (
         flagged.groupBy("order_date")

@@ -26,6 +26,7 @@ from ledgerline.functions.formatting import iso_day, iso_second
 from ledgerline.functions.money import ratio_half_even, round_half_even
 from ledgerline.functions.parsing import parse_number, parse_utc_timestamp
 from ledgerline.functions.text import is_blank
+from ledgerline.operators.joins import skew_split_join
 from ledgerline.operators.quantiles import exact_quantiles, exact_quantiles_from_counts
 from ledgerline.session import materialize, new_work_path, spread, use_utc
 from ledgerline.sources.files import write_sections
@@ -247,7 +248,8 @@ def endpoint_iqr_outliers(frames: LogFrames) -> DataFrame:
         "endpoint", (F.col("q1") - F.lit(IQR_FACTOR) * iqr).alias("lo"), (F.col("q3") + F.lit(IQR_FACTOR) * iqr).alias("hi")
     )
     lat = F.col("latency_exact")
-    joined = f.select("endpoint", "latency_exact").join(fences, "endpoint", "left")
+    # Fences are one row per endpoint; a busy endpoint is joined outside the shuffle.
+    joined = skew_split_join(f.select("endpoint", "latency_exact"), fences, "endpoint", "left", 0.01)
     return (
         joined.groupBy("endpoint")
         .agg(

@@ -58,3 +58,17 @@ def test_approx_distinct_is_exact_when_small(spark):
     lines, master = inputs(spark)
     got = {r.segment: r.distinct_customers for r in customers.approx_distinct_customers_per_segment(lines, master).collect()}
     assert got == {"SMB": 2, "Consumer": 1, "Unknown": 3}
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from ledgerline.operators.joins import hot_keys, skew_split_join
+
+    # One key holds most rows; one master key is listed twice; some keys are null or unknown.
+    facts = spark.createDataFrame([("H", i) for i in range(200)] + [("a", 1), ("b", 2), (None, 3), ("z", 4)],
+                                  "k string, v bigint")
+    dim = spark.createDataFrame([("H", "x"), ("H", "y"), ("a", "p"), ("b", None)], "k string, d string")
+    assert hot_keys(facts, "k", 0.05) == ["H"]
+    for how in ["inner", "left", "left_anti", "left_semi"]:
+        split = sorted(map(tuple, skew_split_join(facts, dim, "k", how, 0.05).collect()), key=repr)
+        plain = sorted(map(tuple, facts.join(dim, "k", how).collect()), key=repr)
+        assert split == plain, how
