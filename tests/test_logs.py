@@ -119,7 +119,7 @@ def expected():
             lat < lower or lat > upper,
         ))
     bounds = tuple(float(b.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)) for b in (lower, upper))
-    return rows, bounds, med, len(present), recs
+    return rows, bounds, med, len(present), recs, filled
 
 
 @pytest.fixture(scope="module")
@@ -132,7 +132,7 @@ def lines_df(spark):
 
 
 def test_cleaned_records_and_statistics(spark, lines_df):
-    want_rows, want_bounds, med, n_present, recs = expected()
+    want_rows, want_bounds, med, n_present, recs, _ = expected()
     frames = logs.preprocess(lines_df)
     got = [tuple(r) for r in frames.cleaned.collect()]
     assert sorted(got, key=repr) == sorted(want_rows, key=repr)
@@ -190,3 +190,59 @@ def test_endpoint_daily_error_rate(spark, lines_df):
         n, e = want.get(key, (0, 0))
         want[key] = (n + 1, e + (500 <= r[3] <= 599))
     assert got == {k: (n, e, e / n) for k, (n, e) in want.items()}
+
+
+def per_record():
+    rows, _, _, _, recs, filled = expected()
+    return [(r[1], row[1], row[3], lat, row[5]) for r, row, lat in zip(recs, rows, filled)]
+
+
+def test_endpoint_quantiles_and_fences(spark, lines_df):
+    frames = logs.preprocess(lines_df)
+    by_ep = {}
+    for ts, ep, status, lat, _ in per_record():
+        by_ep.setdefault(ep, []).append((status, lat))
+    q = {r.endpoint: r for r in logs.endpoint_latency_quantiles(frames).collect()}
+    fences = {r.endpoint: r for r in logs.endpoint_iqr_outliers(frames).collect()}
+    assert set(q) == set(by_ep) == set(fences)
+    for ep, vals in by_ep.items():
+        lats = [v for _, v in vals]
+        assert q[ep].requests == len(vals)
+        assert q[ep].server_errors == sum(500 <= s <= 599 for s, _ in vals)
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75), ("p95", 0.95)):
+            assert q[ep][name] == float(quantile(lats, p)), (ep, name)
+        q1, q3 = quantile(lats, 0.25), quantile(lats, 0.75)
+        lo, hi = q1 - Decimal("1.5") * (q3 - q1), q3 + Decimal("1.5") * (q3 - q1)
+        assert fences[ep].outliers == sum(v < lo or v > hi for v in lats)
+        assert fences[ep].lower == float(lo.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
+
+
+def test_hourly_health_and_status_classes(spark, lines_df):
+    frames = logs.preprocess(lines_df)
+    recs = per_record()
+    hourly = {(r.hour.replace(tzinfo=None), r.endpoint): r for r in logs.hourly_endpoint_health(frames).collect()}
+    want = {}
+    for ts, ep, status, lat, anomaly in recs:
+        key = (ts.replace(minute=0, second=0, microsecond=0, tzinfo=None), ep)
+        want.setdefault(key, []).append((status, lat, anomaly))
+    assert set(hourly) == set(want)
+    for key, vals in want.items():
+        r = hourly[key]
+        assert (r.requests, r.anomalies) == (len(vals), sum(a for _, _, a in vals))
+        mean = sum(v for _, v, _ in vals) / len(vals)
+        assert r.avg_response_time_ms == float(mean.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
+    classes = {(r.day, r.status_class): r.records for r in logs.status_class_daily(frames).collect()}
+    want_c = {}
+    for ts, _, status, _, _ in recs:
+        c = f"{str(status)[0]}xx" if 100 <= status <= 599 else ("none" if status == 0 else "invalid")
+        want_c[(ts.strftime("%Y-%m-%d"), c)] = want_c.get((ts.strftime("%Y-%m-%d"), c), 0) + 1
+    assert classes == want_c
+
+
+def test_approximate_quantiles_within_rank_error(spark, lines_df):
+    frames = logs.preprocess(lines_df)
+    lats = sorted(float(v) for *_, v, _ in per_record())
+    n = len(lats)
+    for r in logs.approx_latency_quantiles(frames).collect():
+        positions = [i for i, v in enumerate(lats) if v == r.value]
+        assert positions and min(abs(i - r.q * n) for i in positions) <= 0.01 * n + 1
