@@ -70,3 +70,35 @@ def test_minute_counts_include_late_lines(spark, scratch):
     assert (first.requests, first.anomalies, first.latency_count) == (3, 1, 3)
     assert first.avg_response_time_ms == round((10 + 21 + 12.5) / 3, 2)
     assert rows["03 12:00"].requests == 1
+
+
+def test_anomaly_alerts_are_append_only_and_exact(spark, scratch):
+    from ledgerline.streaming.sinks import append_parquet
+
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "alerts")
+    write_file(spark, src, "f1", [(1, "g", T0, record("2026-03-01T12:00:00Z", status=42)),
+                                  (2, "g", T0, record("2026-03-01T12:00:01Z", latency=-2)),
+                                  (3, "g", T0, '{"timestamp":"2026-03-01T12:00:02Z","status":200}')])
+    write_file(spark, src, "f2", [(4, "g", T0, record("2026-03-01T12:00:03Z", status=0))])
+    q = append_parquet(streams.anomaly_alerts(file_stream(spark, src)), f"{out}/a", f"{out}/_ck")
+    q.awaitTermination()
+    got = sorted((r.line_no, r.status, r.response_time_ms) for r in spark.read.parquet(f"{out}/a").collect())
+    assert got == [(1, 42, 10.0), (2, 200, -2.0)]
+
+
+def test_daily_sales_stream_updates_old_days(spark, scratch):
+    from ledgerline.plans.sales import SALES_SCHEMA
+    from ledgerline.streaming import sales as sales_streams
+
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "days")
+    batches = [[("2025-01-01", "Mug", "Home", 2, 1.25), ("2025-01-02", "Tea", "Food", 1, 3.0)],
+               [("2025-01-03", "Mug", "Home", 1, 1.25), (None, "Mug", "Home", 1, 1.0)],
+               [("2025-01-01", "Mug", "Home", 3, 0.005)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SALES_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"f{i}"))
+    stream = (spark.readStream.schema(SALES_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(src))
+    q = versioned_upsert(sales_streams.daily_totals_stream(stream), f"{out}/d", f"{out}/_ck")
+    q.awaitTermination()
+    got = [tuple(r) for r in sales_streams.daily_totals_table(spark, f"{out}/d").collect()]
+    assert got == [("2025-01-01", 2.52), ("2025-01-02", 3.0), ("2025-01-03", 1.25)]
