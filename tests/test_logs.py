@@ -90,9 +90,9 @@ def quantile(values, q):
     return s[lo] + (s[hi] - s[lo]) * (pos - lo)
 
 
-def expected():
+def expected(lines=None):
     recs = []
-    for i, line in enumerate(LINES):
+    for i, line in enumerate(LINES if lines is None else lines):
         kind, f = parse(line)
         if kind != "object":
             continue
@@ -101,7 +101,7 @@ def expected():
             continue
         recs.append((i, ts, f.get("endpoint"), f.get("method"), number(f.get("status")), number(f.get("response_time_ms"))))
     present = [r[5] for r in recs if r[5] is not None]
-    med = quantile(present, 0.5)
+    med = quantile(present, 0.5) if present else None
     filled = [r[5] if r[5] is not None else med for r in recs]
     q1, q3 = quantile(filled, 0.25), quantile(filled, 0.75)
     lower, upper = q1 - Decimal("1.5") * (q3 - q1), q3 + Decimal("1.5") * (q3 - q1)
@@ -246,3 +246,29 @@ def test_approximate_quantiles_within_rank_error(spark, lines_df):
     for r in logs.approx_latency_quantiles(frames).collect():
         positions = [i for i, v in enumerate(lats) if v == r.value]
         assert positions and min(abs(i - r.q * n) for i in positions) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_whole_table_against_plain_python(spark, data_dir, folder):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{data_dir}/{folder}/api_log_lines.parquet").to_pandas()
+    table = table.sort_values("line_no").reset_index(drop=True)
+    texts = [None if v is None else str(v) for v in table["line"]]
+    rows, bounds, med, n_present, recs, _ = expected(texts)
+    frames = logs.preprocess(spark.read.parquet(f"{data_dir}/{folder}/api_log_lines.parquet"))
+    got = sorted((tuple(r) for r in frames.cleaned.collect()), key=repr)
+    assert got == sorted(rows, key=repr)
+    b = logs.response_time_bounds(frames).first()
+    assert (b.lower, b.upper) == bounds
+    bad = {r.line_no: r.reason for r in logs.bad_lines(spark.read.parquet(f"{data_dir}/{folder}/api_log_lines.parquet")).collect()}
+    want_bad = {int(table["line_no"][i]): parse(t)[0] for i, t in enumerate(texts)
+                if t is not None and parse(t)[0] in ("malformed", "not_object")}
+    assert bad == want_bad
+    flat = {r.line_no: r for r in logs.log_records(spark.read.parquet(f"{data_dir}/{folder}/api_log_lines.parquet")).collect()}
+    for i, t in enumerate(texts):
+        kind, fields = parse(t) if t is not None else ("blank", None)
+        if kind != "object":
+            continue
+        row = flat[int(table["line_no"][i])]
+        assert tuple(row[k] for k in logs.LOG_FIELDS) == tuple(fields.get(k) for k in logs.LOG_FIELDS), t
