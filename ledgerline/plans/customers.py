@@ -317,3 +317,35 @@ def run_customer_order_analysis(spark: SparkSession, root: str) -> DataFrame:
     report = customer_order_analysis(read_table(spark, root, "customer_master"), read_table(spark, root, "customer_orders"))
     write_sections(report.sections, new_work_path(spark, "customer_order_analysis"))
     return report["summary"]
+
+
+def customer_first_order_cohorts(lines: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first order, followed month by month.
+
+    One row per (cohort_month, order_month): customers active that month,
+    their order lines and sales. Orders are first reduced to one row per
+    customer and month, so the join to each customer's first month moves one
+    row per customer and month, however many lines a key account has.
+    """
+    dated = lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).withColumn(
+        "order_month", F.substring("order_date", 1, 7)
+    )
+    monthly = dated.groupBy("customer_id", "order_month").agg(
+        F.count(F.lit(1)).alias("_lines"), F.coalesce(F.sum("line_total"), F.lit(0).cast(MONEY)).alias("_sum")
+    )
+    first = monthly.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    return (
+        monthly.join(first, "customer_id")
+        .groupBy("cohort_month", "order_month")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum("_lines").cast("bigint").alias("order_lines"),
+            exact_sum("_sum").alias("_s"),
+        )
+        .orderBy("cohort_month", "order_month")
+        .select("cohort_month", "order_month", "customers", "order_lines", _amount("_s").alias("sales"))
+    )
+
+
+def run_customer_first_order_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return customer_first_order_cohorts(order_lines(read_table(spark, root, "customer_orders")))
