@@ -23,6 +23,8 @@ from ledgerline.operators.grouping import drop_null_keys, totals_by
 from ledgerline.operators.quantiles import exact_quantiles
 from ledgerline.operators.schema import conform
 from ledgerline.operators.ranking import top_n, top_n_per_group, with_position
+from ledgerline.session import materialize, new_work_path
+from ledgerline.sources.files import write_sections
 from ledgerline.tables import read_table
 
 SALES_SCHEMA = StructType(
@@ -58,21 +60,60 @@ def _amount(col: str) -> F.Column:
     return round_half_even(col).cast("double")
 
 
-def daily_totals(lines: DataFrame) -> DataFrame:
+@dataclass
+class SalesTotals:
+    """Per-day, per-category and per-product totals and the line count of one input.
+
+    Every section of the sales and KPI reports derives from these small
+    tables, so a whole report scans its input once (see :func:`sales_totals`).
+    """
+
+    daily: DataFrame
+    category: DataFrame
+    product: DataFrame
+    count: DataFrame
+
+
+Lines = DataFrame | SalesTotals
+
+
+def sales_totals(lines: DataFrame) -> SalesTotals:
+    """All totals from one scan and one shuffle (grouping sets), written once to the shared folder."""
+    grouped = lines.groupingSets([["date"], ["category"], ["product"], []], "date", "category", "product").agg(
+        exact_sum("line_total").alias("sales_exact"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
+        F.count(F.lit(1)).alias("lines"),
+        F.grouping_id().alias("_set"),
+    )
+    g = materialize(grouped, "sales_totals")
+    # grouping_id bits are (date, category, product); a set bit means "not grouped".
+    return SalesTotals(
+        daily=g.where((F.col("_set") == 3) & F.col("date").isNotNull()).select("date", "sales_exact"),
+        category=g.where((F.col("_set") == 5) & F.col("category").isNotNull()).select("category", "sales_exact"),
+        product=g.where((F.col("_set") == 6) & F.col("product").isNotNull()).select("product", "sales_exact", "quantity"),
+        count=g.where(F.col("_set") == 7).select(F.col("lines").alias("total_orders")),
+    )
+
+
+def daily_totals(lines: Lines) -> DataFrame:
     """date, exact ``sales_exact`` per non-null date."""
+    if isinstance(lines, SalesTotals):
+        return lines.daily
     return totals_by(lines, ["date"], "line_total", "sales_exact")
 
 
-def daily_sales(lines: DataFrame) -> DataFrame:
+def daily_sales(lines: Lines) -> DataFrame:
     """One row per sale day: date and sales, oldest first. Missing days stay missing."""
     return daily_totals(lines).select("date", _amount("sales_exact").alias("sales")).orderBy("date")
 
 
-def category_totals(lines: DataFrame) -> DataFrame:
+def category_totals(lines: Lines) -> DataFrame:
+    if isinstance(lines, SalesTotals):
+        return lines.category
     return totals_by(lines, ["category"], "line_total", "sales_exact")
 
 
-def category_sales(lines: DataFrame) -> DataFrame:
+def category_sales(lines: Lines) -> DataFrame:
     """Sales per category, largest unrounded total first, then category."""
     return (
         category_totals(lines)
@@ -81,8 +122,10 @@ def category_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_totals(lines: DataFrame) -> DataFrame:
+def product_totals(lines: Lines) -> DataFrame:
     """Per non-null product: exact sales and summed non-null quantity."""
+    if isinstance(lines, SalesTotals):
+        return lines.product
     return totals_by(
         lines,
         ["product"],
@@ -97,7 +140,7 @@ def product_order() -> list[F.Column]:
     return [F.col("sales_exact").desc(), F.col("product").asc()]
 
 
-def product_sales_quantity(lines: DataFrame) -> DataFrame:
+def product_sales_quantity(lines: Lines) -> DataFrame:
     """Sales and units for every product, best first."""
     return (
         product_totals(lines)
@@ -106,11 +149,11 @@ def product_sales_quantity(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_product_totals(lines: DataFrame, n: int = 3) -> DataFrame:
+def top_product_totals(lines: Lines, n: int = 3) -> DataFrame:
     return top_n(product_totals(lines), product_order(), n)
 
 
-def top_products(lines: DataFrame, n: int = 3) -> DataFrame:
+def top_products(lines: Lines, n: int = 3) -> DataFrame:
     """The ``n`` best-selling products; a tie at the cut keeps the earlier names."""
     return (
         top_product_totals(lines, n)
@@ -144,12 +187,12 @@ def top_products_per_category(lines: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def rounded_daily(lines: DataFrame) -> DataFrame:
+def rounded_daily(lines: Lines) -> DataFrame:
     """Daily totals rounded half-even to cents, still exact decimals."""
     return daily_totals(lines).select("date", round_half_even("sales_exact").alias("sales_r"))
 
 
-def best_sales_day(lines: DataFrame) -> DataFrame:
+def best_sales_day(lines: Lines) -> DataFrame:
     """The day with the largest rounded total; the earliest such day on a tie."""
     daily = rounded_daily(lines)
     return top_n(daily, [F.col("sales_r").desc(), F.col("date").asc()], 1).select(
@@ -157,7 +200,7 @@ def best_sales_day(lines: DataFrame) -> DataFrame:
     )
 
 
-def kpi_summary(lines: DataFrame) -> DataFrame:
+def kpi_summary(lines: Lines) -> DataFrame:
     """One row: total_orders (all lines), total_revenue (sum of rounded daily totals),
     average_order_value, best_sales_day and best_sales_amount."""
     daily = rounded_daily(lines).agg(
@@ -165,7 +208,7 @@ def kpi_summary(lines: DataFrame) -> DataFrame:
         F.min_by("date", F.struct((-F.col("sales_r")).alias("neg"), F.col("date"))).alias("best_sales_day"),
         F.max("sales_r").alias("best_r"),
     )
-    orders = lines.agg(F.count(F.lit(1)).alias("total_orders"))
+    orders = lines.count if isinstance(lines, SalesTotals) else lines.agg(F.count(F.lit(1)).alias("total_orders"))
     return orders.crossJoin(daily).select(
         "total_orders",
         F.col("revenue").cast("double").alias("total_revenue"),
@@ -175,7 +218,7 @@ def kpi_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_insights(lines: DataFrame, templates: dict[str, str] | None = None, n: int = 3) -> DataFrame:
+def sales_insights(lines: Lines, templates: dict[str, str] | None = None, n: int = 3) -> DataFrame:
     """Best day, top category and top product, each with its amount and a sentence."""
     t = dict(DEFAULT_INSIGHT_TEMPLATES)
     t.update(templates or {})
@@ -204,7 +247,7 @@ def sales_insights(lines: DataFrame, templates: dict[str, str] | None = None, n:
     )
 
 
-def _section_rows(lines: DataFrame, n: int = 3) -> dict[str, DataFrame]:
+def _section_rows(lines: Lines, n: int = 3) -> dict[str, DataFrame]:
     """The three sales sections as (label, sales_exact, quantity, position) rows."""
     daily = with_position(daily_totals(lines), [F.col("date").asc()]).select(
         F.col("date").alias("label"), "sales_exact", F.lit(None).cast("bigint").alias("quantity"), "position"
@@ -218,7 +261,7 @@ def _section_rows(lines: DataFrame, n: int = 3) -> dict[str, DataFrame]:
     return {"daily_sales": daily, "category_sales": cats, "top_products": tops}
 
 
-def section_table(lines: DataFrame, n: int = 3) -> DataFrame:
+def section_table(lines: Lines, n: int = 3) -> DataFrame:
     """The daily, category and top-product sections as one long table:
     section, position, label, sales, quantity (top products only)."""
     parts = [
@@ -231,7 +274,7 @@ def section_table(lines: DataFrame, n: int = 3) -> DataFrame:
     return out.orderBy(order, "position")
 
 
-def chart_series(lines: DataFrame, n: int = 3) -> DataFrame:
+def chart_series(lines: Lines, n: int = 3) -> DataFrame:
     """Chart-ready points: chart, position, label, value (rounded sales) and
     scaled = value ÷ max(largest value of that chart, 1)."""
     parts = []
@@ -260,8 +303,11 @@ class SalesReport:
 
 
 def aggregate_sales(df: DataFrame, n: int = 3) -> SalesReport:
-    """The sales aggregation job: daily_sales, category_sales and top_products."""
-    lines = sales_lines(df)
+    """The sales aggregation job: daily_sales, category_sales and top_products.
+
+    The input is scanned once into :class:`SalesTotals`; the sections read those.
+    """
+    lines = sales_totals(sales_lines(df))
     return SalesReport(
         {
             "daily_sales": daily_sales(lines),
@@ -279,7 +325,7 @@ def visual_kpi_report(df: DataFrame, n: int = 3, templates: dict[str, str] | Non
     """
     if df.isEmpty():
         raise ValueError("the sales input has no rows")
-    lines = sales_lines(df)
+    lines = sales_totals(sales_lines(df))
     return SalesReport(
         {
             "summary": kpi_summary(lines),
@@ -340,11 +386,15 @@ def run_chart_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sales_aggregation_report(spark: SparkSession, root: str) -> DataFrame:
-    return aggregate_sales(read_table(spark, root, "retail_sales"))["report"]
+    report = aggregate_sales(read_table(spark, root, "retail_sales"))
+    write_sections(report.sections, new_work_path(spark, "sales_aggregation_report"))
+    return report["report"]
 
 
 def run_visual_kpi_report(spark: SparkSession, root: str) -> DataFrame:
-    return visual_kpi_report(read_table(spark, root, "retail_sales"))["summary"]
+    report = visual_kpi_report(read_table(spark, root, "retail_sales"))
+    write_sections(report.sections, new_work_path(spark, "visual_kpi_report"))
+    return report["summary"]
 
 
 def frequent_products(lines: DataFrame, share: float = 0.01) -> DataFrame:

@@ -94,3 +94,16 @@ def test_plain_decimal(spark):
     df = spark.createDataFrame([(Decimal("25.00"),), (Decimal("10.50"),), (Decimal("100.00"),), (Decimal("0.05"),)],
                                "v decimal(38,2)")
     assert [r.t for r in df.select(plain_decimal("v").alias("t")).collect()] == ["25", "10.5", "100", "0.05"]
+
+
+def test_report_totals_from_one_scan_match_direct_sections(spark):
+    from ledgerline.plans import sales
+
+    # Made-up sales lines with null keys, repeats and a zero quantity.
+    rows = [("2025-01-01", "Mug", "Home", 2, 1.25), ("2025-01-01", "Mug", "Home", 2, 1.25),
+            (None, "Tea", "Food", 1, 3.0), ("2025-01-02", None, None, 0, 9.0), ("2025-01-02", "Pen", None, 3, None)]
+    lines = sales.sales_lines(spark.createDataFrame(rows, sales.SALES_SCHEMA))
+    totals = sales.sales_totals(lines)
+    for fn in (sales.daily_sales, sales.category_sales, sales.top_products, sales.kpi_summary,
+               sales.chart_series, sales.section_table, sales.sales_insights):
+        assert fn(totals).collect() == fn(lines).collect(), fn.__name__
