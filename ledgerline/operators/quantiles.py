@@ -26,6 +26,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import skew_split_join
+
 
 def _prob(q: float) -> F.Column:
     return F.lit(Decimal(str(q))).cast("decimal(12,10)")
@@ -48,7 +50,11 @@ def _ranked_bucketed(counts: DataFrame, value: str, by: list[str], buckets: int)
         F.percentile_approx(value, fractions, 10000).alias("_splits") if fractions else F.array().alias("_splits"),
         F.sum("_c").alias("_n"),
     )
-    if by:
+    if len(by) == 1:
+        # A group with many distinct values is attached to its split points
+        # through a broadcast of its own row instead of a hash partition.
+        tagged = skew_split_join(counts, splits, by[0], "inner", 0.01)
+    elif by:
         tagged = counts.join(splits, by)
     else:
         tagged = counts.crossJoin(F.broadcast(splits))
