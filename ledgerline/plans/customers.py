@@ -22,7 +22,7 @@ from ledgerline.functions.money import MONEY, exact_sum, line_total, ratio_half_
 from ledgerline.operators.schema import conform
 from ledgerline.operators.joins import attach_dimension, join_audit, orphans, with_match_flag
 from ledgerline.operators.ranking import top_n, top_n_per_group
-from ledgerline.session import new_work_path
+from ledgerline.session import materialize, new_work_path
 from ledgerline.sources.files import write_sections
 from ledgerline.tables import read_table
 
@@ -83,16 +83,20 @@ def _segment_stats(joined: DataFrame) -> DataFrame:
     )
 
 
-def segment_sales_inner(lines: DataFrame, master: DataFrame) -> DataFrame:
+def segment_sales_inner(lines: DataFrame, master: DataFrame, per: DataFrame | None = None) -> DataFrame:
     """Per segment over matched orders with a non-null segment: total_sales,
-    order_count, avg_order_amount (mean of non-null line totals) and unique_customers."""
-    joined = attach_dimension(per_customer(lines), master, "customer_id", ["segment"], "inner")
+    order_count, avg_order_amount (mean of non-null line totals) and unique_customers.
+
+    ``per`` may pass precomputed :func:`per_customer` totals."""
+    per = per_customer(lines) if per is None else per
+    joined = attach_dimension(per, master, "customer_id", ["segment"], "inner")
     return _segment_stats(joined.where(F.col("segment").isNotNull()))
 
 
-def segment_sales_left(lines: DataFrame, master: DataFrame) -> DataFrame:
+def segment_sales_left(lines: DataFrame, master: DataFrame, per: DataFrame | None = None) -> DataFrame:
     """As :func:`segment_sales_inner` over every order; no match or no segment is Unknown."""
-    joined = attach_dimension(per_customer(lines), master, "customer_id", ["segment"], "left")
+    per = per_customer(lines) if per is None else per
+    joined = attach_dimension(per, master, "customer_id", ["segment"], "left")
     return _segment_stats(joined.withColumn("segment", F.coalesce("segment", F.lit(UNKNOWN_SEGMENT))))
 
 
@@ -239,15 +243,35 @@ class CustomerOrderReport:
         return self.sections[name]
 
 
+def join_audit_from_totals(per: DataFrame, master: DataFrame) -> DataFrame:
+    """The join audit from per-customer row counts: an id on k master rows adds k inner rows
+    per order row; an id on none adds one orphan per order row."""
+    k = master.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_k"))
+    counts = per.join(k, "customer_id", "left").agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orders_count"),
+        F.coalesce(F.sum(F.col("_rows") * F.col("_k")), F.lit(0)).cast("bigint").alias("inner_join_rows"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_order_count"),
+    )
+    return master.agg(F.count(F.lit(1)).alias("customers_count")).crossJoin(counts).select(
+        "customers_count", "orders_count", "inner_join_rows",
+        (F.col("inner_join_rows") + F.col("orphan_order_count")).alias("left_join_rows"), "orphan_order_count",
+    )
+
+
 def customer_order_analysis(master: DataFrame, orders: DataFrame) -> CustomerOrderReport:
-    """Join audit summary with segment, top-product and orphan sections."""
+    """Join audit summary with segment, top-product and orphan sections.
+
+    Orders are reduced once to per-customer totals, written to the shared
+    folder; the audit and both segment sections read that table.
+    """
     cust = customers(master)
     lines = order_lines(orders)
+    per = materialize(per_customer(lines), "orders_per_customer")
     return CustomerOrderReport(
         {
-            "summary": join_audit(lines, cust, "customer_id"),
-            "segment_sales_inner": segment_sales_inner(lines, cust),
-            "segment_sales_left": segment_sales_left(lines, cust),
+            "summary": join_audit_from_totals(per, cust),
+            "segment_sales_inner": segment_sales_inner(lines, cust, per),
+            "segment_sales_left": segment_sales_left(lines, cust, per),
             "top_products_by_segment_inner": top_product_per_segment(lines, cust),
             "orphan_orders": orphan_orders(lines, cust),
         }

@@ -72,3 +72,10 @@ def test_skew_split_join_equals_plain_join(spark):
         split = sorted(map(tuple, skew_split_join(facts, dim, "k", how, 0.05).collect()), key=repr)
         plain = sorted(map(tuple, facts.join(dim, "k", how).collect()), key=repr)
         assert split == plain, how
+
+
+def test_audit_from_per_customer_totals_matches_row_join(spark):
+    lines, master = inputs(spark)
+    direct = customers.join_audit(lines, master, "customer_id").first()
+    from_totals = customers.join_audit_from_totals(customers.per_customer(lines), master).first()
+    assert direct == from_totals
