@@ -8,11 +8,9 @@ from ledgerline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {}
-    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
-        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="ledgerline-tests-")
-    session = build_session("local[4]", shuffle_partitions=4, **conf)
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    session = build_session("local[4]", shuffle_partitions=4)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-tests-"))
     yield session
 
 
