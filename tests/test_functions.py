@@ -72,8 +72,7 @@ def test_missing_tokens_only_exact(spark):
 def test_ratio_half_even_is_exact(spark, pairs):
     df = spark.createDataFrame([(Decimal(a).scaleb(-4), n) for a, n in pairs], "s decimal(20,4), n bigint")
     got = [r.r for r in df.select(ratio_half_even("s", "n").alias("r")).collect()]
-    want = [(Decimal(a).scaleb(-4) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
-            if True else None for a, n in pairs]
+    want = [(Decimal(a).scaleb(-4) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN) for a, n in pairs]
     assert got == want
 
 
