@@ -18,12 +18,19 @@ def read_table_stream(spark: SparkSession, root: str, name: str, files_per_trigg
     """Stream the Parquet files of table ``name`` under ``root`` as they appear.
 
     The schema is taken from the files present now; a file stream needs a
-    directory, so files are picked by name inside ``root``.
+    directory, so files are picked by name inside ``root``. Rows keep no order
+    guarantee inside a micro-batch; the streaming jobs do not rely on one.
     """
-    schema = spark.read.parquet(table_path(root, name)).schema
-    return (
-        spark.readStream.schema(schema)
+    current = spark.read.parquet(table_path(root, name))
+    stream = (
+        spark.readStream.schema(current.schema)
         .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(root)
     )
+    # Files that give fewer splits than cores would be parsed by few tasks;
+    # large inputs have enough splits and are not reshuffled.
+    cores = spark.sparkContext.defaultParallelism
+    if current.rdd.getNumPartitions() < cores:
+        stream = stream.repartition(cores)
+    return stream
