@@ -76,6 +76,28 @@ def minute_counts_table(spark: SparkSession, path: str) -> DataFrame:
     ).orderBy("window_start", "endpoint")
 
 
+def hourly_health(lines: DataFrame, delay: str = LATE_LINE_DELAY) -> DataFrame:
+    """Per UTC hour of event time and endpoint: requests, server errors (500..599),
+    anomalies, and the count and sum of present latencies; late lines update their hour."""
+    rec = clean_records(lines).withWatermark("ts", delay)
+    return rec.groupBy(F.window("ts", "1 hour").alias("w"), "endpoint").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
+        F.count_if("is_anomaly").alias("anomalies"),
+        F.count("latency").alias("latency_count"),
+        F.sum("latency").alias("latency_sum"),
+    ).select(F.col("w.start").alias("hour"), "endpoint", "requests", "server_errors", "anomalies",
+             "latency_count", "latency_sum")
+
+
+def hourly_health_table(spark: SparkSession, path: str) -> DataFrame:
+    cur = latest_rows(spark, path, ["hour", "endpoint"])
+    return cur.select(
+        "hour", "endpoint", "requests", "server_errors", "anomalies",
+        ratio_half_even("latency_sum", "latency_count").cast("double").alias("avg_response_time_ms"),
+    ).orderBy("hour", "endpoint")
+
+
 def anomaly_alerts(lines: DataFrame) -> DataFrame:
     """Each kept record that breaks the rule, as soon as its line arrives."""
     return clean_records(lines).where("is_anomaly").select(
@@ -140,3 +162,11 @@ def run_log_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     firsts = first_arrivals(read_table_stream(spark, root, "api_log_lines"))
     _await([versioned_upsert(firsts, f"{base}/first_arrivals", f"{base}/_checkpoint")])
     return first_arrivals_table(spark, f"{base}/first_arrivals")
+
+
+def run_log_stream_hourly_health(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    base = new_work_path(spark, "log_stream_hourly_health")
+    counts = hourly_health(read_table_stream(spark, root, "api_log_lines"))
+    _await([versioned_upsert(counts, f"{base}/hours", f"{base}/_checkpoint")])
+    return hourly_health_table(spark, f"{base}/hours")

@@ -102,3 +102,16 @@ def test_daily_sales_stream_updates_old_days(spark, scratch):
     q.awaitTermination()
     got = [tuple(r) for r in sales_streams.daily_totals_table(spark, f"{out}/d").collect()]
     assert got == [("2025-01-01", 2.52), ("2025-01-02", 3.0), ("2025-01-03", 1.25)]
+
+
+def test_hourly_health_counts_late_lines(spark, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "hours")
+    write_file(spark, src, "f1", [(1, "g", T0, record("2026-03-01T12:05:00Z", status=503, latency=10)),
+                                  (2, "g", T0, record("2026-03-01T13:00:00Z", latency=30))])
+    write_file(spark, src, "f2", [(3, "g", T0, record("2026-03-02T12:00:00Z"))])
+    # Arrives a day late for the 12:00 hour, with a rule-breaking status.
+    write_file(spark, src, "f3", [(4, "g", T0, record("2026-03-01T12:59:59Z", status=700, latency=21))])
+    q = versioned_upsert(streams.hourly_health(file_stream(spark, src)), f"{out}/h", f"{out}/_ck")
+    q.awaitTermination()
+    rows = {r.hour.strftime("%d %H"): tuple(r)[2:] for r in streams.hourly_health_table(spark, f"{out}/h").collect()}
+    assert rows == {"01 12": (2, 1, 1, 15.5), "01 13": (1, 0, 0, 30.0), "02 12": (1, 0, 0, 10.0)}
