@@ -272,3 +272,16 @@ def test_whole_table_against_plain_python(spark, data_dir, folder):
             continue
         row = flat[int(table["line_no"][i])]
         assert tuple(row[k] for k in logs.LOG_FIELDS) == tuple(fields.get(k) for k in logs.LOG_FIELDS), t
+
+
+def test_approximate_endpoint_median_within_rank_error(spark, lines_df):
+    frames = logs.preprocess(lines_df)
+    by_ep = {}
+    for _, ep, _, lat, _ in per_record():
+        by_ep.setdefault(ep, []).append(float(lat))
+    for r in logs.approx_endpoint_latency_median(frames).collect():
+        vals = sorted(by_ep[r.endpoint])
+        n = len(vals)
+        assert r.requests == n
+        positions = [i for i, v in enumerate(vals) if v == r.median]
+        assert positions and min(abs(i - n / 2) for i in positions) <= 0.01 * n + 1
