@@ -10,9 +10,10 @@ and method ``UNKNOWN``. A record is an anomaly when latency < 0 or status ≠ 0
 lies outside 100..599, and an outlier when its filled latency lies strictly
 outside q1 − 1.5·IQR .. q3 + 1.5·IQR of all filled latencies.
 
-The statistics are computed from one aggregation of latency value counts:
-the median, then the quartiles of the filled column (present values plus the
-median once per missing value), so raw lines are parsed in two passes only.
+Raw lines are parsed once and the typed lines are written to the shared
+folder; the quarantine and every section read that copy. The statistics come
+from one aggregation of latency value counts: the median, then the quartiles
+of the filled column (present values plus the median once per missing value).
 """
 
 from __future__ import annotations
