@@ -4,7 +4,9 @@ Orders match master rows on equal key text; a null key matches nothing, and
 an order matching k master rows gives k joined rows. Where a result only needs
 per-key totals, the fact side is aggregated per key first, so the join moves
 one row per key instead of one per order and a hot key (a key account with a
-large share of the orders) is combined before any shuffle.
+large share of the orders) is combined before any shuffle. Row-level joins can
+route hot keys through a broadcast of their few dimension rows instead
+(:func:`skew_split_join`).
 """
 
 from __future__ import annotations
