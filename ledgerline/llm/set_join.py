@@ -221,8 +221,8 @@ def verified_links(members: DataFrame, size: int, percent: int) -> DataFrame:
 def join_similar(documents: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """Group documents whose sets of word n-grams have a Jaccard similarity of ``percent`` or more.
 
-    Returns one row per input row: doc_id, n_shingles (size of its set) and component_id, the
-    smallest doc_id that links lead to. Equal sets are one row of the matrix. A null text, or
+    Returns one row per input row: doc_id, n_shingles (size of its set), component_id (the
+    smallest doc_id that links lead to) and text_hash (xxhash64 of the text). Equal sets are one row of the matrix. A null text, or
     one without words, has an empty set and is its own group. Rows with the same doc_id are
     separate rows that may link; null ids never name a group that has another id. Other
     columns are ignored.
@@ -245,9 +245,22 @@ def join_similar(documents: DataFrame, size: int = 4, percent: int = 85) -> Data
     linked = connected_components(verified_links(placed, size, percent)).withColumnRenamed("node", "set")
 
     labelled = described.join(linked, "set", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set")).alias("component"))
+        "doc_id", "n_shingles", "text_hash", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set")).alias("component"))
     names = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(names, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return labelled.join(names, "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
+
+
+def keep_one_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Documents without near copies: of each group that ``join_similar`` finds, the smallest doc_id stays.
+
+    All columns are kept. Rows that agree in doc_id and text count as copies too.
+    """
+    rows = tx.carry(documents).withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    groups = join_similar(documents, size, percent)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    chosen = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")), "left_semi")
+    return tx.restore(chosen.dropDuplicates(["doc_id", "text_hash"]), documents.columns)
 
 
 def run_similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -140,7 +140,7 @@ def carry(documents: DataFrame) -> DataFrame:
 
 
 def restore(frame: DataFrame, columns: list[str]) -> DataFrame:
-    """Undo ``carry``: the given columns of the original documents."""
+    """Undo ``carry``: the given columns of the original documents, in their order."""
     return frame.select(*(F.col(c) if c in ("doc_id", "text") else F.col(f"carried.`{c}`").alias(c) for c in columns))
 
 
