@@ -6,6 +6,9 @@ dealt into one part more than that, two such sets agree on a whole part. Sets th
 on a part are brought together, and for each block of such rows the product with itself
 counts the n-grams that pairs have in common, a block of columns at a time. Pairs below
 the overlap that their sizes require are discarded. No link is missed.
+
+Frequent n-grams say little about similarity, so they are left out of the parts. The same
+bound holds for what remains, whichever n-grams are left out of all sets alike.
 """
 
 from __future__ import annotations
@@ -30,6 +33,9 @@ SIGNATURE = np.dtype([("signature", "<i8"), ("set", "<i8")])
 BLOCK_ROWS = 512
 BLOCK_GRAMS = 1 << 20
 COLUMNS = 2048
+# N-grams left out of the parts: at most so many, the most frequent of those in so many sets.
+MOST_FREQUENT = 1 << 17
+FREQUENT = 50
 
 
 def gram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,16 +93,18 @@ def bands(percent: int, longest: int) -> list[Band]:
     return out
 
 
-def signatures(grams: np.ndarray, counts: np.ndarray, sets: np.ndarray, percent: int) -> np.ndarray:
+def signatures(grams: np.ndarray, counts: np.ndarray, sizes: np.ndarray, sets: np.ndarray, percent: int, last: bool) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the parts of each set, for every band in which it may find a partner.
 
+    ``sizes`` are those of the whole sets, ``grams`` and ``counts`` what is compared of them.
     Two sets within ``percent`` differ in at most ``differ`` n-grams, so ``parts - differ``
-    parts or more are equal. If all of these were empty, both sets would have as many empty
-    parts; sets with so many give signatures of their empty parts as well.
+    parts or more are equal. If all of these are empty, both sets have as many empty parts.
+    Sets with so many are returned as the second result, to be compared in another way; the
+    ``last`` way gives signatures of their empty parts as well.
     """
-    found, ends = [], tx.offsets_of(counts)
-    for number, band in enumerate(bands(percent, int(counts.max(initial=0)))):
-        rows = np.flatnonzero((counts >= band.low) & (counts <= band.widest))
+    found, ends, sparse = [], tx.offsets_of(counts), np.zeros(len(counts), bool)
+    for number, band in enumerate(bands(percent, int(sizes.max(initial=0)))):
+        rows = np.flatnonzero((sizes >= band.low) & (sizes <= band.widest))
         if not len(rows) or not band.differ:
             continue
         mine, lengths = tx.ragged_take(grams, ends, rows)
@@ -107,31 +115,55 @@ def signatures(grams: np.ndarray, counts: np.ndarray, sets: np.ndarray, percent:
         sums = np.zeros(size, np.uint64)
         np.add.at(sums, cell, tx.mix(mixed, 3))
         filled = np.bincount(cell, minlength=size) > 0
-        sparse = (~filled).reshape(-1, band.parts).sum(1) >= band.parts - band.differ
-        chosen = np.flatnonzero(filled | np.repeat(sparse, band.parts))
+        thin = (~filled).reshape(-1, band.parts).sum(1) >= band.parts - band.differ
+        sparse[rows[thin]] = True
+        chosen = np.flatnonzero(filled | np.repeat(thin & last, band.parts))
         records = np.empty(len(chosen), SIGNATURE)
-        place = (chosen % band.parts).astype(np.uint64) + np.uint64(number << 32)
+        place = (chosen % band.parts).astype(np.uint64) + np.uint64((2 * number + last) << 32)
         records["signature"] = tx.mix(sums[chosen] + tx.mix(place, 5)).view(np.int64)
         records["set"] = sets[rows][chosen // band.parts]
         found.append(records)
-    return np.concatenate(found) if found else np.zeros(0, SIGNATURE)
+    return np.concatenate(found) if found else np.zeros(0, SIGNATURE), np.flatnonzero(sparse)
+
+
+def without(grams: np.ndarray, counts: np.ndarray, left_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sets without the n-grams in the sorted array ``left_out``."""
+    if not len(left_out):
+        return grams, counts
+    kept = left_out[np.minimum(np.searchsorted(left_out, grams), len(left_out) - 1)] != grams
+    return grams[kept], np.diff(tx.offsets_of(kept)[tx.offsets_of(counts)])
 
 
 def describe(documents: DataFrame, size: int) -> DataFrame:
-    """Set size and fingerprint of every document: doc_id, text_hash, n_shingles, set."""
+    """Set size and fingerprint of every document, and the n-grams that several sets share.
+
+    Rows of documents have doc_id, text_hash, n_shingles and set. The others have gram and
+    copies, the number of distinct sets with it in a slice of the documents.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.slices(batches):
             grams, counts = gram_sets(part.column("text"), size)
-            yield pa.record_batch([part.column("doc_id"), part.column("text_hash"), pa.array(counts, pa.int64()), pa.array(fingerprints(grams, counts))],
-                                  names=["doc_id", "text_hash", "n_shingles", "set"])
+            sets = fingerprints(grams, counts)
+            rows = pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"), pa.array(counts, pa.int64()), pa.array(sets)], names=DESCRIBED[:4])
+            none = pa.nulls(part.num_rows, pa.int64())
+            yield pa.record_batch([*rows.columns, none, none], names=DESCRIBED)
+            _, first = np.unique(sets, return_index=True)
+            shared, copies = np.unique(tx.ragged_take(grams, tx.offsets_of(counts), first)[0], return_counts=True)
+            shared, copies = shared[copies > 2], copies[copies > 2]
+            none = pa.nulls(len(shared), pa.int64())
+            yield pa.record_batch([none, none, none, none, pa.array(shared.astype(np.int64)), pa.array(copies)], names=DESCRIBED)
+
+    return documents.mapInArrow(run, ", ".join(f"{c} long" for c in DESCRIBED))
+
 
-    return documents.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set long")
+DESCRIBED = ["doc_id", "text_hash", "n_shingles", "set", "gram", "copies"]
 
 
-def candidate_links(documents: DataFrame, size: int, percent: int) -> DataFrame:
+def candidate_links(documents: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
     """Links a, b from each set to the smallest one that agrees with it on a part."""
     blocks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.slices(batches):
@@ -139,7 +171,11 @@ def candidate_links(documents: DataFrame, size: int, percent: int) -> DataFrame:
             sets = fingerprints(grams, counts)
             _, first = np.unique(sets, return_index=True)
             grams, _ = tx.ragged_take(grams, tx.offsets_of(counts), first)
-            records = signatures(grams, counts[first], sets[first], percent)
+            counts, sets = counts[first], sets[first]
+            records, sparse = signatures(*without(grams, counts, shared.value), counts, sets, percent, last=False)
+            grams, counts = tx.ragged_take(grams, tx.offsets_of(counts), sparse)
+            others, _ = signatures(grams, counts, counts, sets[sparse], percent, last=True)
+            records = np.concatenate([records, others])
             yield tx.in_blocks(records["signature"] % blocks, records)
 
     def match(table: pa.Table) -> pa.Table:
@@ -228,8 +264,11 @@ def join_similar(documents: DataFrame, size: int = 4, percent: int = 85) -> Data
     columns are ignored.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    described = materialize(describe(texts, size), "set_join")
-    near = connected_components(candidate_links(texts, size, percent)).withColumnRenamed("node", "set")
+    both = materialize(describe(texts, size), "set_join")
+    described = both.where("gram is null").drop("gram", "copies")
+    counted = both.where("gram is not null").groupBy("gram").agg(F.sum("copies").alias("copies")).where(F.col("copies") >= FREQUENT)
+    frequent = np.sort(counted.orderBy(F.desc("copies"), "gram").limit(MOST_FREQUENT).select("gram").toArrow()["gram"].to_numpy().astype(np.uint64))
+    near = connected_components(candidate_links(texts, frequent, size, percent)).withColumnRenamed("node", "set")
 
     # One text stands for each set; groups too large for one block of the product are cut
     # into chunks, and every pair of chunks is multiplied.
