@@ -55,7 +55,8 @@ def ratio_half_even(numerator: Column | str, denominator: Column | str, places:
     """
     num = F.col(numerator) if isinstance(numerator, str) else numerator
     den = F.col(denominator) if isinstance(denominator, str) else denominator
-    units = num * F.lit(10**places)
+    # 24 integer digits leave room for the product, so no fraction digit is rounded away.
+    units = num.cast(DecimalType(34, 10)) * F.lit(10**places)
     d = den.cast("decimal(20,0)")
     r = F.pmod(units, d)
     q = ((units - r) / d).cast("decimal(38,0)")

@@ -8,17 +8,17 @@ from pyspark.sql.types import DecimalType
 
 from ledgerline.functions.text import strip
 
-# Exact decimal used for numbers parsed from text: 18 integer and 10 fraction digits.
-NUMBER = DecimalType(28, 10)
+# Exact decimal used for numbers parsed from text: 20 integer and 10 fraction digits.
+NUMBER = DecimalType(30, 10)
 
 # A finite ASCII decimal or exponent literal: 12, -3.5, .5, 1e3, 2.5E-1.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # yyyy-MM-dd, T or space, HH:mm:ss, optional fraction, optional Z or ±hh:mm.
 TIMESTAMP_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _c(col: Column | str) -> Column:

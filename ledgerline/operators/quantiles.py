@@ -133,7 +133,9 @@ def exact_quantiles_from_counts(
         at_hi = (F.col("_start") <= hi) & (hi < F.col("_end"))
         aggs.append(F.max(F.when(at_lo, F.col(value))).alias(f"_{name}_lo"))
         aggs.append(F.max(F.when(at_hi, F.col(value))).alias(f"_{name}_hi"))
-        aggs.append(F.max(pos - F.floor(pos)).alias(f"_{name}_f"))
+        # As few digits as q has, so that the product below stays exact.
+        digits = max(1, -Decimal(str(probabilities[name])).normalize().as_tuple().exponent)
+        aggs.append(F.max(pos - F.floor(pos)).cast(f"decimal({digits + 1},{digits})").alias(f"_{name}_f"))
     grouped = picked.groupBy(*by).agg(*aggs)
     cols = [F.col(b) for b in by] + [F.col(count_alias)]
     for name, *_ in targets:

@@ -19,6 +19,7 @@ of the filled column (present values plus the median once per missing value).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,9 @@ from ledgerline.tables import read_table
 LOG_FIELDS = ["timestamp", "endpoint", "method", "status", "response_time_ms"]
 NESTED = ["client", "request"]
 RECORD_COLUMNS = ["timestamp", "endpoint", "method", "status", "response_time_ms", "is_anomaly", "is_outlier"]
-IQR_FACTOR = 1.5
+IQR_FACTOR = Decimal("1.5")
+# Quartiles of numbers with ten fraction digits need two more; fences from them stay exact.
+QUARTILE = "decimal(32,12)"
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -48,9 +51,8 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 def log_records(lines: DataFrame) -> DataFrame:
     """Object lines as flat text records, nested client and request fields included."""
     p = parsed_lines(lines).where(F.col("_kind") == "object")
-    line = F.col("line")
-    client = nested_text(F.col("client"), line, ["ip", "agent"])
-    request = nested_text(F.col("request"), line, ["id", "bytes"])
+    client = nested_text(F.col("client"), ["ip", "agent"])
+    request = nested_text(F.col("request"), ["id", "bytes"])
     return p.select(
         "line_no", *LOG_FIELDS,
         client[0].alias("client_ip"), client[1].alias("client_agent"),
@@ -119,7 +121,7 @@ def latency_statistics(kept: DataFrame) -> DataFrame:
         )
     )
     quart = exact_quantiles_from_counts(filled, "latency", "_w", {"q1": 0.25, "q3": 0.75})
-    stats = base.join(quart.select("q1", "q3"), F.lit(True), "left")
+    stats = base.join(quart.select(*(F.col(q).cast(QUARTILE).alias(q) for q in ("q1", "q3"))), F.lit(True), "left")
     iqr = F.col("q3") - F.col("q1")
     return stats.select(
         "value_count", "missing_count", "median", "q1", "q3",
@@ -244,6 +246,7 @@ def endpoint_iqr_outliers(frames: LogFrames) -> DataFrame:
     """Fences from each endpoint's own quartiles and the rows strictly outside them."""
     f = frames.flagged
     q = exact_quantiles(f.select("endpoint", "latency_exact"), "latency_exact", {"q1": 0.25, "q3": 0.75}, by=["endpoint"])
+    q = q.withColumns({c: F.col(c).cast(QUARTILE) for c in ("q1", "q3")})
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(
         "endpoint", (F.col("q1") - F.lit(IQR_FACTOR) * iqr).alias("lo"), (F.col("q3") + F.lit(IQR_FACTOR) * iqr).alias("hi")

@@ -9,22 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.formatting import iso_second
 from ledgerline.functions.money import ratio_half_even, round_half_even
 from ledgerline.functions.text import is_blank
 from ledgerline.plans.logs import anomaly_rule, bad_lines, typed_records
 from ledgerline.session import new_work_path, use_utc
-from ledgerline.streaming.sinks import append_parquet, latest_rows, versioned_upsert
+from ledgerline.streaming.sinks import append_parquet, batch_results
 from ledgerline.tables import read_table_stream
 
-# Late lines arrive at most 72 hours after their event time; state is kept an
-# hour longer than that.
-LATE_LINE_DELAY = "73 hours"
-# Repeated deliveries of a line arrive within hours; copies closer than this
-# are treated as one delivery group.
-REPEAT_HORIZON = "7 days"
-
 
 def clean_records(lines: DataFrame) -> DataFrame:
     """Kept records, each cleaned on its own: line_no, received_at, ts, timestamp,
@@ -57,45 +51,45 @@ def start_cleaning(lines: DataFrame, base: str, available_now: bool = True) -> l
     return [q1, q2]
 
 
-def minute_counts(lines: DataFrame, delay: str = LATE_LINE_DELAY) -> DataFrame:
+def minute_counts(lines: DataFrame) -> DataFrame:
     """Per one-minute event-time window and endpoint: requests, anomalies, latency count and sum."""
-    rec = clean_records(lines).withWatermark("ts", delay)
-    return rec.groupBy(F.window("ts", "1 minute").alias("w"), "endpoint").agg(
+    rec = clean_records(lines)
+    return rec.groupBy(F.window("ts", "1 minute").start.alias("window_start"), "endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if("is_anomaly").alias("anomalies"),
         F.count("latency").alias("latency_count"),
         F.sum("latency").alias("latency_sum"),
-    ).select(F.col("w.start").alias("window_start"), "endpoint", "requests", "anomalies", "latency_count", "latency_sum")
-
-
-def minute_counts_table(spark: SparkSession, path: str) -> DataFrame:
-    cur = latest_rows(spark, path, ["window_start", "endpoint"])
-    return cur.select(
-        "window_start", "endpoint", "requests", "anomalies", "latency_count",
-        ratio_half_even("latency_sum", "latency_count").cast("double").alias("avg_response_time_ms"),
-    ).orderBy("window_start", "endpoint")
+    )
 
 
-def hourly_health(lines: DataFrame, delay: str = LATE_LINE_DELAY) -> DataFrame:
+def hourly_health(lines: DataFrame) -> DataFrame:
     """Per UTC hour of event time and endpoint: requests, server errors (500..599),
-    anomalies, and the count and sum of present latencies; late lines update their hour."""
-    rec = clean_records(lines).withWatermark("ts", delay)
-    return rec.groupBy(F.window("ts", "1 hour").alias("w"), "endpoint").agg(
+    anomalies, and the count and sum of present latencies."""
+    rec = clean_records(lines)
+    return rec.groupBy(F.window("ts", "1 hour").start.alias("hour"), "endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
         F.count_if("is_anomaly").alias("anomalies"),
         F.count("latency").alias("latency_count"),
         F.sum("latency").alias("latency_sum"),
-    ).select(F.col("w.start").alias("hour"), "endpoint", "requests", "server_errors", "anomalies",
-             "latency_count", "latency_sum")
+    )
+
+
+def windows_table(spark: SparkSession, path: str, start: str) -> DataFrame:
+    """The counts per window and endpoint of all micro-batches together, with the mean latency."""
+    parts = spark.read.parquet(path).drop("batch_id")
+    counts = [c for c in parts.columns if c not in (start, "endpoint", "latency_sum")]
+    total = parts.groupBy(start, "endpoint").agg(*(F.sum(c).alias(c) for c in [*counts, "latency_sum"]))
+    mean = ratio_half_even("latency_sum", "latency_count").cast("double").alias("avg_response_time_ms")
+    return total.select(start, "endpoint", *counts, mean).orderBy(start, "endpoint")
+
+
+def minute_counts_table(spark: SparkSession, path: str) -> DataFrame:
+    return windows_table(spark, path, "window_start")
 
 
 def hourly_health_table(spark: SparkSession, path: str) -> DataFrame:
-    cur = latest_rows(spark, path, ["hour", "endpoint"])
-    return cur.select(
-        "hour", "endpoint", "requests", "server_errors", "anomalies",
-        ratio_half_even("latency_sum", "latency_count").cast("double").alias("avg_response_time_ms"),
-    ).orderBy("hour", "endpoint")
+    return windows_table(spark, path, "hour").drop("latency_count")
 
 
 def anomaly_alerts(lines: DataFrame) -> DataFrame:
@@ -105,29 +99,33 @@ def anomaly_alerts(lines: DataFrame) -> DataFrame:
     )
 
 
-def first_arrivals(lines: DataFrame, horizon: str = REPEAT_HORIZON, bucket: str = "1 day") -> DataFrame:
-    """Earliest copy (smallest line_no) of each non-blank line text per arrival day.
+def write_first_arrivals(lines: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Write each non-blank line text once, for its first arrival (smallest line_no).
 
-    An update-mode aggregation keyed by (line text, day of received_at) keeps
-    the minimum line_no over every copy it has seen, so the choice does not
-    depend on how copies were split across micro-batches or ordered in a
-    shuffle. The watermark on received_at evicts the state of past days.
-    Copies that straddle a day boundary give one row per day; the table
-    reader (:func:`first_arrivals_table`) keeps the earliest per text, which
-    makes the result exact for the whole stream.
+    Every micro-batch writes the texts that earlier ones haven't written. Should files
+    arrive out of order, an earlier copy is written as well and readers keep it.
     """
-    src = lines.where(~is_blank("line")).select("line_no", "received_at", "line").withWatermark("received_at", horizon)
-    return src.groupBy("line", F.window("received_at", bucket).alias("w")).agg(
-        F.min_by(F.struct("line_no", "received_at"), "line_no").alias("first")
-    ).select(F.col("w.start").alias("arrival_day"), "line",
-             F.col("first.line_no").alias("line_no"), F.col("first.received_at").alias("received_at"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        found = batch.where(~is_blank("line")).groupBy("line").agg(F.min_by(F.struct("line_no", "received_at"), "line_no").alias("first"))
+        firsts = found.select("line", "first.*")
+        if batch_id:
+            before = lines.sparkSession.read.schema(f"{FIRST_ARRIVALS}, batch_id bigint").parquet(path).where(F.col("batch_id") < batch_id)
+            known = before.groupBy("line").agg(F.min("line_no").alias("known_no"))
+            firsts = firsts.join(known, "line", "left").where("known_no is null or line_no < known_no").drop("known_no")
+        firsts.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch).trigger(availableNow=True).start()
+
+
+FIRST_ARRIVALS = "line string, line_no bigint, received_at timestamp"
 
 
 def first_arrivals_table(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line text: its first arrival, from a versioned upsert folder."""
+    """One row per line text: its first arrival, in line_no order."""
     rows = spark.read.parquet(path)
     first = rows.groupBy("line").agg(F.min_by(F.struct("line_no", "received_at"), "line_no").alias("f"))
-    return first.select(F.col("f.line_no").alias("line_no"), F.col("f.received_at").alias("received_at"), "line")
+    return first.select(F.col("f.line_no").alias("line_no"), F.col("f.received_at").alias("received_at"), "line").orderBy("line_no")
 
 
 def _await(queries: list) -> None:
@@ -144,8 +142,8 @@ def run_log_stream_cleaning(spark: SparkSession, root: str) -> DataFrame:
 def run_log_stream_minute_counts(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base = new_work_path(spark, "log_stream_minute_counts")
-    counts = minute_counts(read_table_stream(spark, root, "api_log_lines"))
-    _await([versioned_upsert(counts, f"{base}/windows", f"{base}/_checkpoint")])
+    lines = read_table_stream(spark, root, "api_log_lines")
+    _await([batch_results(lines, minute_counts, f"{base}/windows", f"{base}/_checkpoint")])
     return minute_counts_table(spark, f"{base}/windows")
 
 
@@ -159,14 +157,14 @@ def run_log_stream_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_log_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     base = new_work_path(spark, "log_stream_dedup")
-    firsts = first_arrivals(read_table_stream(spark, root, "api_log_lines"))
-    _await([versioned_upsert(firsts, f"{base}/first_arrivals", f"{base}/_checkpoint")])
+    lines = read_table_stream(spark, root, "api_log_lines")
+    _await([write_first_arrivals(lines, f"{base}/first_arrivals", f"{base}/_checkpoint")])
     return first_arrivals_table(spark, f"{base}/first_arrivals")
 
 
 def run_log_stream_hourly_health(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base = new_work_path(spark, "log_stream_hourly_health")
-    counts = hourly_health(read_table_stream(spark, root, "api_log_lines"))
-    _await([versioned_upsert(counts, f"{base}/hours", f"{base}/_checkpoint")])
+    lines = read_table_stream(spark, root, "api_log_lines")
+    _await([batch_results(lines, hourly_health, f"{base}/hours", f"{base}/_checkpoint")])
     return hourly_health_table(spark, f"{base}/hours")

@@ -4,12 +4,14 @@
 output. ``versioned_upsert`` serves aggregations in update mode: each
 micro-batch writes its changed rows into a folder named by the batch id, with
 overwrite, so a replayed batch rewrites the same folder; readers keep the row
-of the latest batch per key.
+of the latest batch per key. ``batch_results`` does the same with what a function
+makes of each micro-batch, without state: partial sums that readers add up count
+every line, however late or out of order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,18 @@ def versioned_upsert(stream: DataFrame, path: str, checkpoint: str, available_no
     return writer.start()
 
 
+def batch_results(stream: DataFrame, shape: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write ``shape(batch)`` for every micro-batch under ``path/batch_id=<id>``."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        shape(batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
     """The current table behind a versioned upsert folder: the newest row per key."""
     reader = spark.read

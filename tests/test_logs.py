@@ -285,3 +285,39 @@ def test_approximate_endpoint_median_within_rank_error(spark, lines_df):
         assert r.requests == n
         positions = [i for i, v in enumerate(vals) if v == r.median]
         assert positions and min(abs(i - n / 2) for i in positions) <= 0.01 * n + 1
+
+
+def test_fields_are_read_at_their_own_level(spark):
+    # Made-up gateway log lines.
+    lines = [
+        ('{"client":{"status":5,"ip":1.50},"status":"200","response_time_ms":1e3,"endpoint":"a\\"9"}', ("200", "1e3", "1.50")),
+        ('{"request":{"status":7},"status":null,"response_time_ms":-0.10}', (None, "-0.10", None)),
+        ('\u3000{"status":200.0}', ("200.0", None, None)),
+    ]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(lines)], "line_no bigint, line string")
+    got = {r.line_no: (r.status, r.response_time_ms, r.client_ip) for r in logs.log_records(df).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(lines)}
+
+
+def test_text_after_an_object_makes_a_line_malformed(spark):
+    # Made-up gateway log lines.
+    lines = ['{"status":1} x', '{"status":1}{"status":2}', '{"status":1},{"status":2}', "[1]", "null", "3", '{"status":01}', '{"status":1']
+    df = spark.createDataFrame([(i, "g", text) for i, text in enumerate(lines)], "line_no bigint, source_file string, line string")
+    got = [r.reason for r in logs.bad_lines(df).orderBy("line_no").collect()]
+    assert got == ["malformed"] * 3 + ["not_object"] * 3 + ["malformed"] * 2
+
+
+def test_values_are_exact(spark):
+    def record(ms):
+        # Made-up gateway log line.
+        return f'{{"timestamp":"2026-03-01T12:00:00Z","status":200,"response_time_ms":{ms}}}'
+
+    values = ["0.1", "0.1", "0.7", "0.7", "1.6"]
+    df = spark.createDataFrame([(i, "g", dt.datetime(2026, 3, 1), record(v)) for i, v in enumerate(values)],
+                               "line_no bigint, source_file string, received_at timestamp, line string")
+    # The upper fence is 0.7 + 1.5 * 0.6 = 1.6; a value equal to it is no outlier.
+    assert not [r for r in logs.preprocess(df).cleaned.collect() if r.is_outlier]
+    one = spark.createDataFrame([(0, "g", dt.datetime(2026, 3, 1), record("1e19"))], df.schema)
+    assert logs.response_time_median(logs.preprocess(one)).first().median == 1e19
+    one = spark.createDataFrame([(0, "g", dt.datetime(2026, 3, 1), record("1.1234567891"))], df.schema)
+    assert logs.response_time_median(logs.preprocess(one)).first().median == 1.1234567891

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from ledgerline.streaming import logs as streams
-from ledgerline.streaming.sinks import versioned_upsert
+from ledgerline.streaming.sinks import batch_results, versioned_upsert
 
 SCHEMA = "line_no bigint, source_file string, received_at timestamp, line string"
 T0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -50,8 +50,8 @@ def test_first_arrival_is_smallest_line_no_within_and_across_batches(spark, scra
     write_file(spark, src, "f1", [(3, "g", T0, a), (1, "g", T0, a), (2, "g", T0, b), (4, "g", T0, "  ")])
     write_file(spark, src, "f2", [(5, "g", T0 + dt.timedelta(hours=2), a), (6, "g", T0, c)])
     write_file(spark, src, "f3", [(7, "g", T0 + dt.timedelta(days=1, hours=1), b)])
-    q = versioned_upsert(streams.first_arrivals(file_stream(spark, src)), f"{out}/rows", f"{out}/_ck")
-    q.awaitTermination()
+    streams.write_first_arrivals(file_stream(spark, src), f"{out}/rows", f"{out}/_ck").awaitTermination()
+    assert spark.read.parquet(f"{out}/rows").count() == 3
     got = sorted((r.line_no, r.line) for r in streams.first_arrivals_table(spark, f"{out}/rows").collect())
     assert got == [(1, a), (2, b), (6, c)]
 
@@ -63,7 +63,7 @@ def test_minute_counts_include_late_lines(spark, scratch):
     write_file(spark, src, "f2", [(3, "g", T0, record("2026-03-03T12:00:00Z"))])
     # Arrives two days late for the first minute.
     write_file(spark, src, "f3", [(4, "g", T0, record("2026-03-01T12:00:30Z", latency=12.5))])
-    q = versioned_upsert(streams.minute_counts(file_stream(spark, src)), f"{out}/w", f"{out}/_ck")
+    q = batch_results(file_stream(spark, src), streams.minute_counts, f"{out}/w", f"{out}/_ck")
     q.awaitTermination()
     rows = {r.window_start.strftime("%d %H:%M"): r for r in streams.minute_counts_table(spark, f"{out}/w").collect()}
     first = rows["01 12:00"]
@@ -111,7 +111,14 @@ def test_hourly_health_counts_late_lines(spark, scratch):
     write_file(spark, src, "f2", [(3, "g", T0, record("2026-03-02T12:00:00Z"))])
     # Arrives a day late for the 12:00 hour, with a rule-breaking status.
     write_file(spark, src, "f3", [(4, "g", T0, record("2026-03-01T12:59:59Z", status=700, latency=21))])
-    q = versioned_upsert(streams.hourly_health(file_stream(spark, src)), f"{out}/h", f"{out}/_ck")
+    q = batch_results(file_stream(spark, src), streams.hourly_health, f"{out}/h", f"{out}/_ck")
     q.awaitTermination()
     rows = {r.hour.strftime("%d %H"): tuple(r)[2:] for r in streams.hourly_health_table(spark, f"{out}/h").collect()}
     assert rows == {"01 12": (2, 1, 1, 15.5), "01 13": (1, 0, 0, 30.0), "02 12": (1, 0, 0, 10.0)}
+
+
+def test_streams_read_folder_tables_in_any_order(spark, scratch, data_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.001/api_log_lines.parquet")
+    table.repartition(8, "line").write.parquet(os.path.join(scratch, "api_log_lines.parquet"))
+    for run in (streams.run_log_stream_minute_counts, streams.run_log_stream_hourly_health, streams.run_log_stream_dedup):
+        assert run(spark, scratch).collect() == run(spark, f"{data_dir}/sf0.001").collect()
