@@ -25,7 +25,7 @@ from ledgerline.tables import read_table
 
 # A null doc_id counts as one document that stands below all others.
 NO_ID = np.iinfo(np.int64).min
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 12 << 20
 LINE = pa.schema([("high", pa.int64()), ("low", pa.int64()), ("doc", pa.int64()), ("text_hash", pa.int64()),
                   ("position", pa.int32()), ("others", pa.int32()), ("decided", pa.bool_())])
 

@@ -150,7 +150,7 @@ def describe(documents: DataFrame, size: int) -> DataFrame:
             yield pa.record_batch([*rows.columns, none, none], names=DESCRIBED)
             _, first = np.unique(sets, return_index=True)
             shared, copies = np.unique(tx.ragged_take(grams, tx.offsets_of(counts), first)[0], return_counts=True)
-            shared, copies = shared[copies > 2], copies[copies > 2]
+            shared, copies = shared[copies > 1], copies[copies > 1]
             none = pa.nulls(len(shared), pa.int64())
             yield pa.record_batch([none, none, none, none, pa.array(shared.astype(np.int64)), pa.array(copies)], names=DESCRIBED)
 

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # ASCII letters and ASCII punctuation, by byte.
 LETTER = np.array([chr(b).isascii() and chr(b).isalpha() for b in range(256)])
 MARK = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])

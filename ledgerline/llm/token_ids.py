@@ -38,7 +38,7 @@ class PieceEncoder:
     straight to the tokenizer's merge model; all other pieces take its whole chain.
     """
 
-    def __init__(self, definition: str, cache: int = 1_000_000):
+    def __init__(self, definition: str, cache: int = 400_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         parts = json.loads(definition)
