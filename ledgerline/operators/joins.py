@@ -27,15 +27,21 @@ def join_audit(facts: DataFrame, master: DataFrame, key: str) -> DataFrame:
 
     Law: left_join_rows = inner_join_rows + orphan_order_count.
     """
-    k = key_multiplicity(master, key)
-    joined = facts.select(key).join(k, key, "left")
-    counts = joined.agg(
-        F.count(F.lit(1)).alias("orders_count"),
-        F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("inner_join_rows"),
-        F.count_if(F.col("_k").isNull()).alias("orphan_order_count"),
+    return join_audit_from_counts(facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), master, key)
+
+
+def join_audit_from_counts(per_key: DataFrame, master: DataFrame, key: str) -> DataFrame:
+    """:func:`join_audit` from the number of fact rows of each key, ``_rows``.
+
+    A key on k master rows adds k inner rows per fact row; a key on none adds one orphan
+    per fact row. The join moves one row per key.
+    """
+    counts = per_key.join(key_multiplicity(master, key), key, "left").agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orders_count"),
+        F.coalesce(F.sum(F.col("_rows") * F.col("_k")), F.lit(0)).cast("bigint").alias("inner_join_rows"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_order_count"),
     )
-    customers = master.agg(F.count(F.lit(1)).alias("customers_count"))
-    return customers.crossJoin(counts).select(
+    return master.agg(F.count(F.lit(1)).alias("customers_count")).crossJoin(counts).select(
         "customers_count",
         "orders_count",
         "inner_join_rows",
@@ -91,19 +97,37 @@ def hot_keys(facts: DataFrame, key: str, share: float = 0.01) -> list:
     return [r[0] for r in rows]
 
 
+# Dimension rows of one hot key that may be broadcast. With at most 1/share hot keys, this
+# bounds the whole broadcast.
+BROADCAST_ROWS_PER_KEY = 1000
+
+
+def split_hot(facts: DataFrame, dim: DataFrame, key: str, share: float) -> tuple[list, DataFrame, DataFrame]:
+    """Hot keys with few dimension rows, then the facts that skip the shuffle and those that don't.
+
+    Rows with a hot key or none at all skip it. A hot key on more than
+    ``BROADCAST_ROWS_PER_KEY`` dimension rows is left to the ordinary join.
+    """
+    hot = hot_keys(facts, key, share)
+    if hot:
+        rows = dim.where(F.col(key).isin(hot)).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        wide = {r[0] for r in rows.where(F.col("_n") > BROADCAST_ROWS_PER_KEY).select(key).collect()}
+        hot = [k for k in hot if k not in wide]
+    around = F.col(key).isNull() | F.col(key).isin(hot)
+    return hot, facts.where(around), facts.where(~around)
+
+
 def skew_split_join(facts: DataFrame, dim: DataFrame, key: str, how: str, share: float = 0.01) -> DataFrame:
-    """``facts.join(dim, key, how)`` that keeps hot keys out of the shuffle.
+    """``facts.join(dim, key, how)`` that keeps hot keys and null keys out of the shuffle.
 
     Rows whose key holds at least ``share`` of the facts are joined to a
-    broadcast of only those keys' dimension rows (at most 1/share keys), so
-    no task receives a hot key's rows from a hash partitioning; the remaining
-    rows, null keys included, take the ordinary join. ``how`` is any join type
-    whose result is decided per fact row (inner, left, left_anti, left_semi).
+    broadcast of only those keys' dimension rows, and rows without a key, which
+    match nothing, go with them; so no task receives all rows of one key. The
+    others take the ordinary join. ``how`` is any join type whose result is decided per
+    fact row (inner, left, left_anti, left_semi).
     """
-    hot = hot_keys(facts, key, share)
-    if not hot:
-        return facts.join(dim, key, how)
+    if how in ("left_anti", "left_semi"):
+        dim = dim.select(key).distinct()
+    hot, around, through = split_hot(facts, dim, key, share)
     is_hot = F.col(key).isin(hot)
-    hot_side = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_side = facts.where(F.col(key).isNull() | ~is_hot).join(dim.where(~is_hot), key, how)
-    return hot_side.unionByName(cold_side)
+    return around.join(F.broadcast(dim.where(is_hot)), key, how).unionByName(through.join(dim.where(~is_hot), key, how))

@@ -1,85 +1,39 @@
 """Exact order statistics that scale past one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, merged in a single task. Here the rank of each distinct
-value is computed in parallel instead:
+aggregation buffer, merged in a single task. Here ranks are found in parallel:
 
 1. count rows per (group, value): a map-side-combined aggregation;
-2. cut each group's distinct values into ``buckets`` ordered ranges, with split
-   points from ``percentile_approx`` (only the balance depends on them);
-3. running counts inside each (group, range) with a window, and the offset of
-   each range from a small window over range sizes;
-4. keep the few values whose rank interval holds a target rank, and
-   interpolate linearly at position (n − 1)·q in exact decimal.
-
-Every step is a deterministic function of the input, so a lost task recomputes
-the same answer, and a group holding a third of all rows is still spread over
-``buckets`` tasks. Distinct-value tables that the planner bounds as small
-skip the range cut and are ranked in one window per group.
+2. range-partition these counts by group and value and write them, each row with
+   the number of its range, so that the number of ranges follows the data;
+3. add up the range sizes, which tells how many rows of the group precede a range
+   and therefore which ranges hold a wanted rank;
+4. running counts inside those ranges only, then linear interpolation at position
+   (n − 1)·q in exact decimal.
+
+A group that holds a third of all rows is spread over many ranges. The ranges are
+written once, so a lost task cannot shift them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import skew_split_join
+from ledgerline.session import materialize
 
 
-def _prob(q: float) -> F.Column:
-    return F.lit(Decimal(str(q))).cast("decimal(12,10)")
+def _position(q: float) -> F.Column:
+    return (F.col("_n") - F.lit(1)).cast("decimal(38,0)") * F.lit(Decimal(str(q))).cast("decimal(12,10)")
 
 
-# Distinct-value tables whose estimated size is at most this many bytes are
-# ranked with one window per group; larger ones use the bucketed plan.
-SINGLE_RUN_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (an upper bound for aggregates of a scan)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size if isinstance(size, int) else int(size.toString())
-
-
-def _ranked_bucketed(counts: DataFrame, value: str, by: list[str], buckets: int) -> DataFrame:
-    fractions = [i / buckets for i in range(1, buckets)]
-    splits = counts.groupBy(*by).agg(
-        F.percentile_approx(value, fractions, 10000).alias("_splits") if fractions else F.array().alias("_splits"),
-        F.sum("_c").alias("_n"),
-    )
-    if len(by) == 1:
-        # A group with many distinct values is attached to its split points
-        # through a broadcast of its own row instead of a hash partition.
-        tagged = skew_split_join(counts, splits, by[0], "inner", 0.01)
-    elif by:
-        tagged = counts.join(splits, by)
-    else:
-        tagged = counts.crossJoin(F.broadcast(splits))
-    tagged = tagged.withColumn("_b", F.size(F.filter("_splits", lambda s: s < F.col(value)))).drop("_splits")
-
-    in_bucket = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = tagged.withColumn("_cum", F.sum("_c").over(in_bucket))
-    sizes = tagged.groupBy(*by, "_b").agg(F.sum("_c").alias("_bn"))
-    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
-    ranked = ranked.join(offsets, by + ["_b"])
-    start = F.col("_off") + F.col("_cum") - F.col("_c")
-    end = F.col("_off") + F.col("_cum")
-    return ranked.select(*by, value, "_n", start.alias("_start"), end.alias("_end"))
-
-
-def _ranked_single_run(counts: DataFrame, value: str, by: list[str]) -> DataFrame:
-    running = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*by)
-    ranked = counts.select(
-        *by, value, "_c", F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(whole).alias("_n")
-    )
-    return ranked.select(
-        *by, value, "_n", (F.col("_cum") - F.col("_c")).alias("_start"), F.col("_cum").alias("_end")
-    )
+def _holds(rank: F.Column) -> F.Column:
+    """Whether the rank, counted from 0, lies in the row's interval."""
+    return (F.col("_start") <= rank) & (rank < F.col("_end"))
 
 
 def exact_quantiles_from_counts(
@@ -88,60 +42,61 @@ def exact_quantiles_from_counts(
     weight: str,
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
-    buckets: int = 64,
     count_alias: str = "n",
-    single_run_bytes: int = SINGLE_RUN_BYTES,
 ) -> DataFrame:
     """Quantiles of a weighted multiset given as (by..., value, weight) rows.
 
     Values with the same (group, value) may appear on several rows; their
     weights add. Returns one row per group that has at least one value: the
     group columns, ``count_alias`` (total weight) and one exact decimal column
-    per entry of ``probabilities``.
-
-    When the planner's size estimate of the distinct (group, value) table is
-    at most ``single_run_bytes``, each group is ranked in one window (the
-    estimate bounds what any one task holds); otherwise the ranks come from
-    the bucketed plan described in the module docstring.
+    per entry of ``probabilities``. A null group is a group like any other.
     """
     by = list(by)
-    counts = (
+    weighed = (
         counts.where(F.col(value).isNotNull() & (F.col(weight) > 0))
         .groupBy(*by, value)
         .agg(F.sum(weight).alias("_c"))
     )
-    if estimated_bytes(counts) <= single_run_bytes:
-        ranked = _ranked_single_run(counts, value, by)
-    else:
-        ranked = _ranked_bucketed(counts, value, by, buckets)
-
-    targets = []
-    for name, q in probabilities.items():
-        pos = (F.col("_n") - F.lit(1)).cast("decimal(38,0)") * _prob(q)
-        lo = F.floor(pos).cast("bigint")
-        hi = F.ceil(pos).cast("bigint")
-        targets.append((name, pos, lo, hi))
-    covers = None
-    for _, _, lo, hi in targets:
-        for r in (lo, hi):
-            c = (F.col("_start") <= r) & (r < F.col("_end"))
-            covers = c if covers is None else covers | c
-    picked = ranked.where(covers)
+    ranges = materialize(
+        weighed.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id()), "quantile_ranges"
+    )
+
+    targets = {name: (F.floor(_position(q)).cast("bigint"), F.ceil(_position(q)).cast("bigint"))
+               for name, q in probabilities.items()}
+    wanted = reduce(lambda a, b: a | b, [_holds(rank) for pair in targets.values() for rank in pair])
+
+    # One row for each range of a group: few, however many values there are.
+    group = Window.partitionBy(*by)
+    upto = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    needed = (
+        ranges.groupBy(*by, "_range").agg(F.sum("_c").alias("_size"))
+        .withColumns({"_end": F.sum("_size").over(upto), "_n": F.sum("_size").over(group)})
+        .withColumn("_start", F.col("_end") - F.col("_size"))
+        .where(wanted)
+        .select(*[F.col(c).alias(f"_in_{c}") for c in [*by, "_range"]], F.col("_start").alias("_before"), "_n")
+    )
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_in_{c}")) for c in [*by, "_range"]])
+    running = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = (
+        ranges.join(needed, same)
+        .withColumn("_end", F.col("_before") + F.sum("_c").over(running))
+        .withColumn("_start", F.col("_end") - F.col("_c"))
+        .where(wanted)
+    )
+
     aggs = [F.max("_n").alias(count_alias)]
-    for name, pos, lo, hi in targets:
-        at_lo = (F.col("_start") <= lo) & (lo < F.col("_end"))
-        at_hi = (F.col("_start") <= hi) & (hi < F.col("_end"))
-        aggs.append(F.max(F.when(at_lo, F.col(value))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when(at_hi, F.col(value))).alias(f"_{name}_hi"))
+    for name, (low, high) in targets.items():
+        aggs.append(F.max(F.when(_holds(low), F.col(value))).alias(f"_{name}_lo"))
+        aggs.append(F.max(F.when(_holds(high), F.col(value))).alias(f"_{name}_hi"))
         # As few digits as q has, so that the product below stays exact.
         digits = max(1, -Decimal(str(probabilities[name])).normalize().as_tuple().exponent)
-        aggs.append(F.max(pos - F.floor(pos)).cast(f"decimal({digits + 1},{digits})").alias(f"_{name}_f"))
-    grouped = picked.groupBy(*by).agg(*aggs)
+        fraction = _position(probabilities[name]) - low
+        aggs.append(F.max(fraction).cast(f"decimal({digits + 1},{digits})").alias(f"_{name}_f"))
     cols = [F.col(b) for b in by] + [F.col(count_alias)]
-    for name, *_ in targets:
+    for name in targets:
         lo_v, hi_v, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
         cols.append((lo_v + (hi_v - lo_v) * frac).alias(name))
-    return grouped.where(F.col(count_alias).isNotNull()).select(*cols)
+    return picked.groupBy(*by).agg(*aggs).where(F.col(count_alias).isNotNull()).select(*cols)
 
 
 def exact_quantiles(
@@ -149,9 +104,7 @@ def exact_quantiles(
     value: str,
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
-    buckets: int = 64,
     count_alias: str = "n",
-    single_run_bytes: int = SINGLE_RUN_BYTES,
 ) -> DataFrame:
     """Exact linear quantiles of ``value`` per group, nulls ignored.
 
@@ -161,4 +114,4 @@ def exact_quantiles(
     ``value`` is a decimal.
     """
     counts = df.select(*by, value).where(F.col(value).isNotNull()).withColumn("_w", F.lit(1).cast("bigint"))
-    return exact_quantiles_from_counts(counts, value, "_w", probabilities, by, buckets, count_alias, single_run_bytes)
+    return exact_quantiles_from_counts(counts, value, "_w", probabilities, by, count_alias)

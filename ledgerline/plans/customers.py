@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from ledgerline.functions.money import MONEY, exact_sum, line_total, ratio_half_even, round_half_even
 from ledgerline.operators.schema import conform
-from ledgerline.operators.joins import attach_dimension, join_audit, orphans, with_match_flag
+from ledgerline.operators.joins import attach_dimension, join_audit, join_audit_from_counts, orphans, with_match_flag
 from ledgerline.operators.ranking import top_n, top_n_per_group
 from ledgerline.session import materialize, new_work_path
 from ledgerline.sources.files import write_sections
@@ -243,21 +243,6 @@ class CustomerOrderReport:
         return self.sections[name]
 
 
-def join_audit_from_totals(per: DataFrame, master: DataFrame) -> DataFrame:
-    """The join audit from per-customer row counts: an id on k master rows adds k inner rows
-    per order row; an id on none adds one orphan per order row."""
-    k = master.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_k"))
-    counts = per.join(k, "customer_id", "left").agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orders_count"),
-        F.coalesce(F.sum(F.col("_rows") * F.col("_k")), F.lit(0)).cast("bigint").alias("inner_join_rows"),
-        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_order_count"),
-    )
-    return master.agg(F.count(F.lit(1)).alias("customers_count")).crossJoin(counts).select(
-        "customers_count", "orders_count", "inner_join_rows",
-        (F.col("inner_join_rows") + F.col("orphan_order_count")).alias("left_join_rows"), "orphan_order_count",
-    )
-
-
 def customer_order_analysis(master: DataFrame, orders: DataFrame) -> CustomerOrderReport:
     """Join audit summary with segment, top-product and orphan sections.
 
@@ -269,7 +254,7 @@ def customer_order_analysis(master: DataFrame, orders: DataFrame) -> CustomerOrd
     per = materialize(per_customer(lines), "orders_per_customer")
     return CustomerOrderReport(
         {
-            "summary": join_audit_from_totals(per, cust),
+            "summary": join_audit_from_counts(per, cust, "customer_id"),
             "segment_sales_inner": segment_sales_inner(lines, cust, per),
             "segment_sales_left": segment_sales_left(lines, cust, per),
             "top_products_by_segment_inner": top_product_per_segment(lines, cust),

@@ -93,6 +93,20 @@ def typed_records(lines: DataFrame) -> DataFrame:
     return typed_lines(lines).where(F.col("kind") == "object").drop("kind", "bad_line", "source_file")
 
 
+def filled_endpoint() -> F.Column:
+    return F.when(is_blank("endpoint"), F.lit("/unknown")).otherwise(F.col("endpoint"))
+
+
+def filled_status() -> F.Column:
+    return F.coalesce(F.col("status_num"), F.lit(0))
+
+
+def requests(lines: DataFrame) -> DataFrame:
+    """Kept records as ts, endpoint and status, gaps filled; no latency statistics are computed."""
+    kept = typed_records(spread(lines)).where(F.col("ts").isNotNull())
+    return kept.select("ts", filled_endpoint().alias("endpoint"), filled_status().cast("bigint").alias("status"))
+
+
 def unparseable_timestamps(lines: DataFrame) -> DataFrame:
     """Object lines dropped because their timestamp cannot be read."""
     return typed_records(lines).where(F.col("ts").isNull()).select(
@@ -167,16 +181,15 @@ def preprocess(lines: DataFrame) -> LogFrames:
     median, lower, upper = (F.lit(row[c]).cast(stats.schema[c].dataType) for c in ("median", "lower", "upper"))
     joined = kept.select("*", median.alias("median"), lower.alias("lower"), upper.alias("upper"))
     filled_latency = F.coalesce(F.col("latency"), F.col("median"))
-    filled_status = F.coalesce(F.col("status_num"), F.lit(0))
     flagged = joined.select(
         "line_no",
         "ts",
         iso_second("ts").alias("timestamp"),
-        F.when(is_blank("endpoint"), F.lit("/unknown")).otherwise(F.col("endpoint")).alias("endpoint"),
+        filled_endpoint().alias("endpoint"),
         F.when(is_blank("method"), F.lit("UNKNOWN")).otherwise(F.col("method")).alias("method"),
-        filled_status.cast("bigint").alias("status"),
+        filled_status().cast("bigint").alias("status"),
         round_half_even(filled_latency, 2).cast("double").alias("response_time_ms"),
-        anomaly_rule(filled_latency, filled_status).alias("is_anomaly"),
+        anomaly_rule(filled_latency, filled_status()).alias("is_anomaly"),
         F.coalesce((filled_latency < F.col("lower")) | (filled_latency > F.col("upper")), F.lit(False)).alias("is_outlier"),
         filled_latency.alias("latency_exact"),
         F.col("latency").isNull().alias("filled_response_time"),
@@ -244,23 +257,23 @@ def endpoint_latency_quantiles(frames: LogFrames) -> DataFrame:
 
 def endpoint_iqr_outliers(frames: LogFrames) -> DataFrame:
     """Fences from each endpoint's own quartiles and the rows strictly outside them."""
-    f = frames.flagged
-    q = exact_quantiles(f.select("endpoint", "latency_exact"), "latency_exact", {"q1": 0.25, "q3": 0.75}, by=["endpoint"])
+    counts = frames.flagged.groupBy("endpoint", "latency_exact").agg(F.count(F.lit(1)).alias("_c"))
+    q = exact_quantiles_from_counts(counts, "latency_exact", "_c", {"q1": 0.25, "q3": 0.75}, by=["endpoint"])
     q = q.withColumns({c: F.col(c).cast(QUARTILE) for c in ("q1", "q3")})
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(
         "endpoint", (F.col("q1") - F.lit(IQR_FACTOR) * iqr).alias("lo"), (F.col("q3") + F.lit(IQR_FACTOR) * iqr).alias("hi")
     )
     lat = F.col("latency_exact")
-    # Fences are one row per endpoint; a busy endpoint is joined outside the shuffle.
-    joined = skew_split_join(f.select("endpoint", "latency_exact"), fences, "endpoint", "left", 0.01)
+    # Fences are one row per endpoint; one with many different latencies is joined outside the shuffle.
+    joined = skew_split_join(counts, fences, "endpoint", "left", 0.01)
     return (
         joined.groupBy("endpoint")
         .agg(
-            F.count(F.lit(1)).alias("requests"),
+            F.sum("_c").alias("requests"),
             F.first("lo", ignorenulls=True).alias("lo"),
             F.first("hi", ignorenulls=True).alias("hi"),
-            F.count_if((lat < F.col("lo")) | (lat > F.col("hi"))).alias("outliers"),
+            F.sum(F.when((lat < F.col("lo")) | (lat > F.col("hi")), F.col("_c")).otherwise(0)).alias("outliers"),
         )
         .select(
             "endpoint", "requests",
@@ -299,10 +312,10 @@ def status_class(status: F.Column) -> F.Column:
     )
 
 
-def status_class_daily(frames: LogFrames) -> DataFrame:
-    f = frames.flagged
+def status_class_daily(records: DataFrame) -> DataFrame:
+    """Per UTC day and status class: the number of :func:`requests`."""
     return (
-        f.groupBy(iso_day("ts").alias("day"), status_class(F.col("status")).alias("status_class"))
+        records.groupBy(iso_day("ts").alias("day"), status_class(F.col("status")).alias("status_class"))
         .agg(F.count(F.lit(1)).alias("records"))
         .orderBy("day", "status_class")
     )
@@ -430,7 +443,7 @@ def run_hourly_endpoint_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_status_class_daily(spark: SparkSession, root: str) -> DataFrame:
-    return status_class_daily(_frames(spark, root))
+    return status_class_daily(requests(_lines(spark, root)))
 
 
 def run_approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -447,11 +460,10 @@ def run_api_log_preprocessing(spark: SparkSession, root: str) -> DataFrame:
     return report["cleaned_logs"]
 
 
-def endpoint_daily_error_rate(frames: LogFrames) -> DataFrame:
+def endpoint_daily_error_rate(records: DataFrame) -> DataFrame:
     """Per endpoint and UTC day: requests, server errors (status 500..599) and their rate."""
-    f = frames.flagged
     return (
-        f.groupBy("endpoint", iso_day("ts").alias("day"))
+        records.groupBy("endpoint", iso_day("ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("server_errors"))
         .select("endpoint", "day", "requests", "server_errors",
                 (F.col("server_errors") / F.col("requests")).alias("error_rate"))
@@ -460,4 +472,4 @@ def endpoint_daily_error_rate(frames: LogFrames) -> DataFrame:
 
 
 def run_endpoint_daily_error_rate(spark: SparkSession, root: str) -> DataFrame:
-    return endpoint_daily_error_rate(_frames(spark, root))
+    return endpoint_daily_error_rate(requests(_lines(spark, root)))

@@ -16,50 +16,23 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import round_half_even
 from ledgerline.operators.diff import keyed_diff, positional_diff
-from ledgerline.plans.sales import SALES_SCHEMA, _section_rows, rounded_daily, sales_lines
-from ledgerline.session import materialize
+from ledgerline.plans.sales import SALES_SCHEMA, SalesTotals, _section_rows, rounded_daily, sales_lines, sales_totals
 from ledgerline.sources.files import read_json_arrays, write_json_arrays
 from ledgerline.tables import read_table
 
 SIDES = ("json", "parquet")
 
 
-def side_sections(df: DataFrame, n: int = 3) -> DataFrame:
+def side_sections(totals: SalesTotals, n: int = 3) -> DataFrame:
     """section, position, label, sales (rounded), quantity (top products only)."""
     parts = [
         rows.select(F.lit(name).alias("section"), "position", "label",
                     round_half_even("sales_exact").cast("double").alias("sales"), "quantity")
-        for name, rows in _section_rows(sales_lines(df), n).items()
+        for name, rows in _section_rows(totals, n).items()
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def side_aggregations(json_side: DataFrame, parquet_side: DataFrame, n: int = 3) -> DataFrame:
-    a = side_sections(json_side, n).withColumn("side", F.lit("json"))
-    b = side_sections(parquet_side, n).withColumn("side", F.lit("parquet"))
-    return a.unionByName(b).select("side", "section", "position", "label", "sales", "quantity").orderBy(
-        "side", "section", "position"
-    )
-
-
-def section_differences(json_side: DataFrame, parquet_side: DataFrame, n: int = 3) -> DataFrame:
-    """Positional differences: section, index and each side's label, sales and quantity."""
-    a = side_sections(json_side, n).withColumn("index", F.col("position") - 1)
-    b = side_sections(parquet_side, n).withColumn("index", F.col("position") - 1)
-    return positional_diff(a, b, ["section", "index"], ["label", "sales", "quantity"], SIDES).orderBy("section", "index")
-
-
-def equivalence_summary(json_side: DataFrame, parquet_side: DataFrame, n: int = 3) -> DataFrame:
-    """json_record_count, parquet_record_count and is_equivalent (no differences)."""
-    diffs = section_differences(json_side, parquet_side, n).agg(F.count(F.lit(1)).alias("_d"))
-    counts = json_side.agg(F.count(F.lit(1)).alias("json_record_count")).crossJoin(
-        parquet_side.agg(F.count(F.lit(1)).alias("parquet_record_count"))
-    )
-    return counts.crossJoin(diffs).select(
-        "json_record_count", "parquet_record_count", (F.col("_d") == 0).alias("is_equivalent")
-    )
-
-
 def keyed_daily_diff(json_side: DataFrame, parquet_side: DataFrame) -> DataFrame:
     """Days whose rounded totals differ or that one side lacks, matched by date."""
     a = rounded_daily(sales_lines(json_side)).withColumnRenamed("sales_r", "sales")
@@ -84,23 +57,16 @@ class Reconciliation:
 def reconcile(json_side: DataFrame, parquet_side: DataFrame, n: int = 3) -> Reconciliation:
     """Verdict with both sides' sections and their positional differences.
 
-    Each side is scanned once: its sections (one row per day, category and
-    top product) and its record count are written to the shared folder, and
-    all four report sections read those small tables.
+    Each side is scanned once, into its written totals; all report sections read those.
     """
-    a = materialize(side_sections(json_side, n), "json_sections")
-    b = materialize(side_sections(parquet_side, n), "parquet_sections")
-    counts = materialize(
-        json_side.agg(F.count(F.lit(1)).alias("json_record_count")).crossJoin(
-            parquet_side.agg(F.count(F.lit(1)).alias("parquet_record_count"))
-        ),
-        "record_counts",
-    )
+    totals = [sales_totals(sales_lines(side)) for side in (json_side, parquet_side)]
+    a, b = (side_sections(t, n) for t in totals)
     diffs = positional_diff(
         a.withColumn("index", F.col("position") - 1), b.withColumn("index", F.col("position") - 1),
         ["section", "index"], ["label", "sales", "quantity"], SIDES,
     ).orderBy("section", "index")
-    summary = counts.crossJoin(diffs.agg(F.count(F.lit(1)).alias("_d"))).select(
+    counts = [t.count.withColumnRenamed("total_orders", f"{side}_record_count") for t, side in zip(totals, SIDES)]
+    summary = counts[0].crossJoin(counts[1]).crossJoin(diffs.agg(F.count(F.lit(1)).alias("_d"))).select(
         "json_record_count", "parquet_record_count", (F.col("_d") == 0).alias("is_equivalent")
     )
     order = ["section", "position"]
@@ -114,7 +80,15 @@ def reconcile(json_side: DataFrame, parquet_side: DataFrame, n: int = 3) -> Reco
     )
 
 
-def export_json_arrays(df: DataFrame, path: str, records_per_file: int = 50000) -> None:
+def side_aggregations(report: Reconciliation) -> DataFrame:
+    """The sections of both sides in one table."""
+    a, b = (report[f"{side}_aggregations"].withColumn("side", F.lit(side)) for side in SIDES)
+    return a.unionByName(b).select("side", "section", "position", "label", "sales", "quantity").orderBy(
+        "side", "section", "position"
+    )
+
+
+def export_json_arrays(df: DataFrame, path: str, records_per_file: int = 1_000_000) -> None:
     """Write sales lines as JSON array files with the five fields, nulls written as null."""
     write_json_arrays(df.select(*SALES_SCHEMA.fieldNames()), path, records_per_file)
 
@@ -129,15 +103,15 @@ def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def run_format_side_aggregations(spark: SparkSession, root: str) -> DataFrame:
-    return side_aggregations(*_sides(spark, root))
+    return side_aggregations(reconcile(*_sides(spark, root)))
 
 
 def run_format_differences(spark: SparkSession, root: str) -> DataFrame:
-    return section_differences(*_sides(spark, root))
+    return reconcile(*_sides(spark, root))["differences"]
 
 
 def run_format_equivalence_summary(spark: SparkSession, root: str) -> DataFrame:
-    return equivalence_summary(*_sides(spark, root))
+    return reconcile(*_sides(spark, root))["summary"]
 
 
 def run_keyed_daily_sales_diff(spark: SparkSession, root: str) -> DataFrame:

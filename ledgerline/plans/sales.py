@@ -91,7 +91,7 @@ def sales_totals(lines: DataFrame) -> SalesTotals:
         daily=g.where((F.col("_set") == 3) & F.col("date").isNotNull()).select("date", "sales_exact"),
         category=g.where((F.col("_set") == 5) & F.col("category").isNotNull()).select("category", "sales_exact"),
         product=g.where((F.col("_set") == 6) & F.col("product").isNotNull()).select("product", "sales_exact", "quantity"),
-        count=g.where(F.col("_set") == 7).select(F.col("lines").alias("total_orders")),
+        count=g.where(F.col("_set") == 7).agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("total_orders")),
     )
 
 
@@ -378,11 +378,11 @@ def run_best_sales_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sales_insights(spark: SparkSession, root: str) -> DataFrame:
-    return sales_insights(_lines(spark, root))
+    return sales_insights(sales_totals(_lines(spark, root)))
 
 
 def run_chart_series(spark: SparkSession, root: str) -> DataFrame:
-    return chart_series(_lines(spark, root))
+    return chart_series(sales_totals(_lines(spark, root)))
 
 
 def run_sales_aggregation_report(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Customer/order join laws on made-up rows with repeated, null and unknown keys."""
 
+import pytest
+
+from ledgerline.operators import joins
+from ledgerline.operators.joins import hot_keys, skew_split_join
 from ledgerline.plans import customers
 
 
@@ -61,8 +65,6 @@ def test_approx_distinct_is_exact_when_small(spark):
 
 
 def test_skew_split_join_equals_plain_join(spark):
-    from ledgerline.operators.joins import hot_keys, skew_split_join
-
     # One key holds most rows; one master key is listed twice; some keys are null or unknown.
     facts = spark.createDataFrame([("H", i) for i in range(200)] + [("a", 1), ("b", 2), (None, 3), ("z", 4)],
                                   "k string, v bigint")
@@ -77,5 +79,21 @@ def test_skew_split_join_equals_plain_join(spark):
 def test_audit_from_per_customer_totals_matches_row_join(spark):
     lines, master = inputs(spark)
     direct = customers.join_audit(lines, master, "customer_id").first()
-    from_totals = customers.join_audit_from_totals(customers.per_customer(lines), master).first()
+    from_totals = joins.join_audit_from_counts(customers.per_customer(lines), master, "customer_id").first()
     assert direct == from_totals
+
+
+@pytest.mark.parametrize("widest", [1, 1000])
+def test_null_keys_and_hot_keys_skip_the_shuffle(spark, monkeypatch, widest):
+    # Mostly rows without a key, one hot key on two master rows and one on none.
+    monkeypatch.setattr(joins, "BROADCAST_ROWS_PER_KEY", widest)
+    facts = spark.createDataFrame([(None, i) for i in range(300)] + [("H", i) for i in range(60)] + [("Z", i) for i in range(60)] + [("a", 1)],
+                                  "k string, v bigint")
+    dim = spark.createDataFrame([("H", "x"), ("H", "y"), ("a", "p"), (None, "q")], "k string, d string")
+    hot, around, through = joins.split_hot(facts, dim, "k", 0.1)
+    assert sorted(hot) == (["Z"] if widest == 1 else ["H", "Z"])
+    assert around.count() == 300 + 60 * len(hot)
+    assert through.where("k is null").count() == 0
+    for how in ["inner", "left", "left_anti", "left_semi"]:
+        split = sorted(map(tuple, skew_split_join(facts, dim, "k", how, 0.1).collect()), key=repr)
+        assert split == sorted(map(tuple, facts.join(dim, "k", how).collect()), key=repr), how

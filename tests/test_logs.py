@@ -181,9 +181,8 @@ def test_repeated_lines(spark, lines_df):
 
 def test_endpoint_daily_error_rate(spark, lines_df):
     rows, *_ = expected()
-    frames = logs.preprocess(lines_df)
     got = {(r.endpoint, r.day): (r.requests, r.server_errors, r.error_rate)
-           for r in logs.endpoint_daily_error_rate(frames).collect()}
+           for r in logs.endpoint_daily_error_rate(logs.requests(lines_df)).collect()}
     want = {}
     for r in rows:
         key = (r[1], r[0][:10])
@@ -231,7 +230,7 @@ def test_hourly_health_and_status_classes(spark, lines_df):
         assert (r.requests, r.anomalies) == (len(vals), sum(a for _, _, a in vals))
         mean = sum(v for _, v, _ in vals) / len(vals)
         assert r.avg_response_time_ms == float(mean.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
-    classes = {(r.day, r.status_class): r.records for r in logs.status_class_daily(frames).collect()}
+    classes = {(r.day, r.status_class): r.records for r in logs.status_class_daily(logs.requests(lines_df)).collect()}
     want_c = {}
     for ts, _, status, _, _ in recs:
         c = f"{str(status)[0]}xx" if 100 <= status <= 599 else ("none" if status == 0 else "invalid")
