@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import etl, reconcile
 from ledgerline.plans.sales import SALES_SCHEMA
-from ledgerline.sources.files import read_csv_text, read_csv_typed, write_parquet_counted, write_sections
+from ledgerline.sources.files import read_csv_text, read_csv_typed, write_csv, write_parquet_counted, write_sections
 
 
 def test_json_array_round_trip_keeps_nulls_and_repeats(spark, scratch):
@@ -37,6 +37,24 @@ def test_csv_reads_by_header_name_with_quotes(spark, scratch):
     assert [tuple(r) for r in typed.collect()] == [('say "hi"', 3), ("plain", None)]
 
 
+def test_csv_round_trip_keeps_text(spark, scratch):
+    # Made-up order rows with everything that CSV has to protect.
+    odd = ['a,b', 'say "hi"', '"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", "\\\"", " padded\t", "\u3000wide", "#1", "é", " NA ", "'"]
+    rows = [(text, "2025-01-01", text, None, "1,200.00", "1e1") for text in odd] + [(None,) * 6, (None,) * 6, ("NA", "", "None", "nan", "0", "-0")]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in etl.RAW_COLUMNS))
+    path = os.path.join(scratch, "csv")
+    write_csv(df.select(*reversed(df.columns)), path, records_per_file=4)
+    back = etl.extract_orders_csv(spark, path)
+    want = rows[:-1] + [(None, None, None, None, "0", "-0")]
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(want, key=repr)
+    assert etl.input_records(back).first().input_records == len(rows)
+    sales = [("2025-01-01", "two\nlines", "a,b", 2, 0.1), ("2025-01-01", None, ' "x" ', -3, 1e-7), (None, "NULL", "", None, float("nan"))]
+    write_csv(spark.createDataFrame(sales, SALES_SCHEMA), os.path.join(scratch, "sales"))
+    typed = read_csv_typed(spark, os.path.join(scratch, "sales"), SALES_SCHEMA)
+    assert typed.schema == SALES_SCHEMA
+    assert sorted(map(tuple, typed.collect()), key=repr) == sorted([*sales[:2], (None,) * 5], key=repr)
+
+
 def test_sections_written_as_json_with_nulls(spark, scratch):
     df = spark.createDataFrame([("a", None)], "k string, v bigint")
     out = write_sections({"s": df}, os.path.join(scratch, "sections"))
@@ -81,8 +99,9 @@ def test_etl_cleaning_rules(spark):
     assert rows[("A11", "2025-01-09")].quantity == 2
     assert len(frames.cleaned.collect()) == 8
     summary = etl.etl_summary(frames).first()
+    assert summary.output_path is None and summary.loaded_records is None
     assert summary.input_records == summary.transformed_records + summary.dropped_invalid_order_date_count == 12
-    reasons = sorted((r.order_id, r.reason) for r in etl.dropped_rows(frames).collect())
+    reasons = sorted((r.order_id, r.reason) for r in etl.dropped_rows(raw_orders(spark)).collect())
     assert reasons == [("A3", "invalid"), ("A4", "missing"), ("A5", "missing"), ("A9", "invalid")]
 
 
