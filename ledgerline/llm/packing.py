@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import text as tx
-from ledgerline.llm.token_ids import PieceEncoder
+from ledgerline.llm.token_ids import worker_encoder
 from ledgerline.tables import read_table
 
 SCHEMA = pa.schema([
@@ -54,7 +54,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, longest: i
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for part in tx.slices(batches):
             ids, counts = encoder.encode(part.column(1))
             ids = np.insert(ids, tx.offsets_of(counts)[1:], end_id).astype("<u4")

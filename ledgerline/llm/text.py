@@ -67,7 +67,7 @@ def hash_unique(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of every string, computed once for each distinct one."""
     coded = strings.dictionary_encode()
     digest = xxhash.xxh3_64_intdigest
-    known = np.fromiter((digest(s) for s in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    known = np.fromiter((digest(s) for s in coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64, len(coded.dictionary))
     return known[coded.indices.to_numpy(zero_copy_only=False)] if len(coded) else np.zeros(0, np.uint64)
 
 

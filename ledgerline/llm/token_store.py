@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import text as tx
 from ledgerline.llm.packing import read_definition
-from ledgerline.llm.token_ids import PieceEncoder
+from ledgerline.llm.token_ids import PieceEncoder, worker_encoder
 from ledgerline.session import new_work_path
 from ledgerline.tables import read_table
 
@@ -65,7 +65,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int, l
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, trained = shared.value
-        encoder = PieceEncoder(definition)
+        encoder = worker_encoder(definition)
         compressor = zstandard.ZstdCompressor(level=level, dict_data=zstandard.ZstdCompressionDict(trained) if trained else None)
         before = 0
         for block, part in enumerate(tx.slices(batches)):
