@@ -21,7 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.formatting import iso_day, iso_second
@@ -473,3 +473,35 @@ def endpoint_daily_error_rate(records: DataFrame) -> DataFrame:
 
 def run_endpoint_daily_error_rate(spark: SparkSession, root: str) -> DataFrame:
     return endpoint_daily_error_rate(requests(_lines(spark, root)))
+
+
+def api_incident_report(records: DataFrame, error_rate: float = 0.05) -> DataFrame:
+    """Runs of consecutive hours in which an endpoint kept failing.
+
+    An hour fails when at least ``error_rate`` of its requests have status 500..599; an hour
+    without requests ends the run. Each row tells when the incident began and ended, its
+    hours, requests and server errors, and its worst hour (the earliest on ties).
+    """
+    hours = records.groupBy("endpoint", F.date_trunc("hour", "ts").alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_requests"), F.count_if(F.col("status").between(500, 599)).alias("_errors")
+    )
+    failing = hours.where(F.col("_errors") >= F.col("_requests") * F.lit(Decimal(str(error_rate))))
+    # In a run, the hour and its place among the failing hours rise together.
+    place = F.row_number().over(Window.partitionBy("endpoint").orderBy("_hour"))
+    runs = failing.withColumn("_run", F.floor(F.unix_seconds("_hour") / F.lit(3600)) - place)
+    rate = F.col("_errors") / F.col("_requests")
+    return (
+        runs.groupBy("endpoint", "_run")
+        .agg(
+            F.min("_hour").alias("started_at"), (F.max("_hour") + F.expr("interval 1 hour")).alias("ended_at"),
+            F.count(F.lit(1)).alias("hours"), F.sum("_requests").alias("requests"), F.sum("_errors").alias("server_errors"),
+            (F.sum("_errors") / F.sum("_requests")).alias("error_rate"),
+            F.min_by("_hour", F.struct((-rate).alias("r"), F.col("_hour"))).alias("worst_hour"),
+        )
+        .drop("_run")
+        .orderBy("endpoint", "started_at")
+    )
+
+
+def run_api_incident_report(spark: SparkSession, root: str) -> DataFrame:
+    return api_incident_report(requests(_lines(spark, root)))
