@@ -82,7 +82,7 @@ def suffixes(texts: pa.Array, doc: np.ndarray, version: np.ndarray, size: int) -
     found["prefix"], found["doc"], found["version"] = prefixes[at[first]], doc[owner[first]], version[owner[first]]
     found["start"], found["back"] = place[first], (at - starts)[first]
     found["windows"] = np.diff(np.append(first, len(starts)))
-    return found, (window >> np.uint64(32)).astype("<u4"), settled
+    return found, window, settled
 
 
 def repeated_windows(found: np.ndarray, windows: np.ndarray, size: int) -> np.ndarray:
@@ -98,12 +98,15 @@ def repeated_windows(found: np.ndarray, windows: np.ndarray, size: int) -> np.nd
     row = np.repeat(np.arange(len(found)), lengths)
     step = np.arange(len(row)) - np.repeat(tx.offsets_of(lengths)[:-1], lengths)
     back = (found["back"][row] - step).astype(np.uint64)
-    node = tx.mix(found["prefix"][row] ^ tx.mix((back << np.uint64(32)) | windows.astype(np.uint64)))
+    # Where the window lies around its prefix; with the hash of all its words, this tells nodes apart by 128 bits.
+    branch = found["prefix"][row] ^ tx.mix(back)
     doc, version, start = found["doc"][row], found["version"][row], found["start"][row] + step
-    order = np.lexsort((start, version, doc, node))
-    node, doc, version, start = node[order], doc[order], version[order], start[order]
-    first = np.flatnonzero(np.diff(node, prepend=~node[:1]))
-    leaf = np.repeat(first, np.diff(np.append(first, len(node))))
+    order = np.lexsort((start, version, doc, windows, branch))
+    branch, windows, doc, version, start = branch[order], windows[order], doc[order], version[order], start[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (branch[1:] != branch[:-1]) | (windows[1:] != windows[:-1])
+    first = np.flatnonzero(new)
+    leaf = np.repeat(first, np.diff(np.append(first, len(order))))
     later = (doc != doc[leaf]) | (version != version[leaf]) | (start != start[leaf])
     doc, version, start = doc[later], version[later], start[later]
     order = np.lexsort((start, version, doc))
@@ -129,7 +132,7 @@ def repeated_spans(documents: DataFrame, size: int) -> DataFrame:
             names, first = np.unique(group[order], return_index=True)
             edges = np.append(first, len(order))
             yield pa.record_batch([
-                pa.array(names, pa.int32()), tx.binary(found[order], edges * SUFFIX.itemsize), tx.binary(windows, tx.offsets_of(lengths)[edges] * 4),
+                pa.array(names, pa.int32()), tx.binary(found[order], edges * SUFFIX.itemsize), tx.binary(windows, tx.offsets_of(lengths)[edges] * 8),
                 pa.nulls(len(names), pa.binary()),
             ], names=COLUMNS)
             rows = tx.in_blocks(settled["doc"] % groups, settled)
@@ -137,7 +140,7 @@ def repeated_spans(documents: DataFrame, size: int) -> DataFrame:
 
     def search(table: pa.Table) -> pa.Table:
         found = tx.from_blocks(table["suffixes"].drop_null(), SUFFIX)
-        later = repeated_windows(found, tx.from_blocks(table["windows"].drop_null(), np.dtype("<u4")), size)
+        later = repeated_windows(found, tx.from_blocks(table["windows"].drop_null(), np.dtype("<u8")), size)
         both = np.concatenate([tx.from_blocks(table["settled"].drop_null(), SPAN), later])
         return pa.table({"doc": both["doc"], "version": both["version"], "start": both["start"], "end": both["end"]})
 

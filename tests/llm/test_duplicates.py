@@ -72,3 +72,10 @@ def test_repeated_windows_stay_where_they_start_first(documents, rows):
     got = repeats.remove_repeats(documents)
     assert Counter((r.doc_id, r.text, r.n_words, r.n_removed) for r in got.collect()) == want
     assert repeats.remove_repeats(documents.limit(0)).count() == 0
+
+
+def test_passages_whose_hashes_agree_in_half_their_bits_both_stay(spark):
+    # Texts made up for the test: 20 words with one beginning, whose hashes have the same upper 32 bits.
+    texts = [f"all parts below stay under clause number 9627 item {k} of the list is kept as it was written here" for k in (14779, 185483)]
+    got = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text, r.n_removed) for r in got} == {(0, texts[0], 0), (1, texts[1], 0)}
