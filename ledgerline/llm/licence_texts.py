@@ -1,4 +1,12 @@
-"""Published texts of short licences and of common one-line licence notices."""
+"""Published texts of licences, their standard file headers and common one-line notices.
+
+Long licences lie in licence_files/<name>.txt.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
 
 # Spelling variants that mean the same in a licence, and the form kept.
 SPELLINGS = {
@@ -112,3 +120,53 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
         "SPDX-License-Identifier: CC-BY-NC-4.0",
     ],
 }
+
+# Where the terms of a long licence begin, and what follows them: advice on how to apply it.
+TERMS_START = re.compile(r"^[ \t]*(?:TERMS AND CONDITIONS\b|1\. Definitions)", re.M)
+TERMS_END = re.compile(r"^[ \t]*(?:(END OF TERMS AND CONDITIONS)|E(?:xhibit|XHIBIT) A -|ADDENDUM: How)", re.M)
+
+
+def parts_of(text: str) -> tuple[list[str], str]:
+    """The forms in which a long licence stands alone, and its terms only."""
+    start, end = TERMS_START.search(text), TERMS_END.search(text)
+    stop = end.start() if end else len(text)
+    terms = text[start.start() if start else 0:stop]
+    forms = [text, text[:stop], terms] + ([text[:end.end()]] if end and end[1] else [])
+    # Copies differ in the scheme of their links.
+    return list(dict.fromkeys(f for form in forms for f in (form, form.replace("https://", "http://")))), terms
+
+
+# Licence name to passages that show it wherever they stand in a document.
+PASSAGES = {name: [text for text in texts if len(text.split()) > 50] for name, texts in KNOWN_TEXTS.items()}
+# The conditions are often listed with bullets instead of numbers.
+for _name in ("BSD-2-Clause", "BSD-3-Clause", "Zlib"):
+    _bulleted = re.sub(r"(?m)^[0-9]\. ", "", KNOWN_TEXTS[_name][0])
+    KNOWN_TEXTS[_name].append(_bulleted)
+    PASSAGES[_name].append(_bulleted)
+for _file in sorted((Path(__file__).parent / "licence_files").glob("*.txt")):
+    _forms, _terms = parts_of(_file.read_text(encoding="utf-8"))
+    KNOWN_TEXTS.setdefault(_file.stem, []).extend([*_forms, f"SPDX-License-Identifier: {_file.stem}"])
+    PASSAGES.setdefault(_file.stem, []).extend({_terms, _terms.replace("https://", "http://")})
+
+PASSAGES["Apache-2.0"].append(
+    'under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License')
+PASSAGES["MPL-1.1"].append("The contents of this file are subject to the Mozilla Public License Version 1.1")
+PASSAGES["MPL-2.0"].append("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0")
+PASSAGES["CC-BY-NC-4.0"].append(
+    "You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-NonCommercial 4.0 International Public License")
+PASSAGES["AGPL-3.0"] = [
+    "if you modify the Program, your modified version must prominently offer all users interacting with it remotely through a computer network"]
+for _name, _title, _version in [
+    ("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("AGPL-3.0", "Affero General", "3"),
+    ("LGPL-2.0", "Library General", "2"), ("LGPL-2.0", "Lesser General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+]:
+    _licence = f"under the terms of the GNU {_title} Public License"
+    PASSAGES[_name] += [
+        f"{_licence} as published by the Free Software Foundation, either version {_version} of the License",
+        f"{_licence} as published by the Free Software Foundation, version {_version} of the License",
+        f"{_licence} version {_version} as published by the Free Software Foundation",
+    ]
+    KNOWN_TEXTS.setdefault(_name, []).extend([
+        *(f"SPDX-License-Identifier: {_name}{ending}" for ending in ("", "-only", "-or-later", "+")),
+        *(f"{start} under the GNU {_title} Public License, version {_version}." for start in ("Licensed", "Released", "This work is licensed")),
+    ])

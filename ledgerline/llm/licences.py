@@ -1,7 +1,8 @@
 """Find known licence texts by the digest of their canonical form.
 
 Texts that say the same with other case, punctuation, copyright lines or spellings have
-one canonical form. Its digest is hash-joined with the digests of known licences. Only
+one canonical form. Its digest is hash-joined with the digests of known licences. Full
+texts and file headers inside longer documents are found by their canonical words. Only
 column functions are used.
 """
 
@@ -10,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.licence_texts import KNOWN_TEXTS, SPELLINGS, TITLES
+from ledgerline.llm.licence_texts import KNOWN_TEXTS, PASSAGES, SPELLINGS, TITLES
 from ledgerline.tables import read_table
 
-# A line that names the copyright holder, or only reserves rights.
+# A line that names the copyright holder, or only reserves rights. Sentences of a licence may
+# be wrapped before the word "copyright", and its list items may be marked (c).
 COPYRIGHT_LINE = (
-    r"(?im)^[^\p{L}\p{N}\n]*(?:\(c\)|©|copyright(?!\s+(?:notice|holder|owner)))[^\n]*$"
+    r"(?im)^[^\p{L}\p{N}\n]*(?:\(c\)(?!\s+(?:you must|under patent|representations|(?-i:the))\b)|©"
+    r"|(?!(?-i:copyright)(?:ed\b|[,;.]|\s+(?!by\b)\p{L}))copyright(?![\"”]|\s+(?:notice|holder|owner|licen[cs]e|law)))[^\n]*$"
     r"|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
 )
 VARIANTS = r"\b(?:" + "|".join(SPELLINGS) + r")\b"
@@ -41,23 +44,38 @@ def known_digests(spark: SparkSession, texts: dict[str, list[str]] = KNOWN_TEXTS
     return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").dropDuplicates(["digest"])
 
 
-def scan(documents: DataFrame, texts: dict[str, list[str]] = KNOWN_TEXTS) -> DataFrame:
-    """Known licences that documents consist of, or carry as a whole paragraph or line.
+def between_spaces(words: Column) -> Column:
+    return F.concat(F.lit(" "), words, F.lit(" "))
+
+
+def known_passages(spark: SparkSession, passages: dict[str, list[str]] = PASSAGES) -> DataFrame:
+    """Canonical words and licence of every passage that shows a licence."""
+    known = spark.createDataFrame([(name, text) for name, found in passages.items() for text in found], "licence string, text string")
+    return known.select(between_spaces(canonical(F.col("text"))).alias("passage"), "licence").dropDuplicates(["passage"])
+
+
+def scan(documents: DataFrame, texts: dict[str, list[str]] = KNOWN_TEXTS, passages: dict[str, list[str]] = PASSAGES) -> DataFrame:
+    """Known licences that documents consist of, or carry as a paragraph, line or passage.
 
     Returns one row per input row: doc_id, digest (of the canonical whole text), licence
-    (what the whole text is, else null) and notices (sorted names of the licences found in
-    its paragraphs and lines, for all rows of this doc_id; empty without any). A null text
-    counts as empty, which is no licence. Other columns are ignored.
+    (what the whole text is, else null) and notices (sorted names of the licences whose notice
+    is one of its paragraphs or lines, or whose terms or file header stand anywhere in it, for
+    all rows of this doc_id; empty without any). A null text counts as empty, which is no
+    licence. Other columns are ignored.
     """
-    # The table of known texts is fixed and has a few dozen rows.
+    # The tables of known texts and passages are fixed and have at most a few hundred rows.
     known = F.broadcast(known_digests(documents.sparkSession, texts))
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     whole = rows.select("doc_id", F.sha2(canonical(F.col("text")), 256).alias("digest")).join(known, "digest", "left")
-    parts = rows.where(F.col("text").rlike(NOTICE_WORDS)).select(
+    noticed = rows.where(F.col("text").rlike(NOTICE_WORDS))
+    words = noticed.select("doc_id", between_spaces(canonical(F.col("text"))).alias("words"))
+    inside = words.join(F.broadcast(known_passages(documents.sparkSession, passages)), F.expr("contains(words, passage)")).select("doc_id", "licence")
+    parts = noticed.select(
         "doc_id", F.explode(F.array_distinct(F.concat(F.split("text", r"\n\s*\n"), F.split("text", r"\n")))).alias("part"))
     found = (
         parts.where(F.col("part").rlike(NOTICE_WORDS))
         .select("doc_id", F.sha2(canonical(F.col("part")), 256).alias("digest")).join(known, "digest")
+        .select("doc_id", "licence").union(inside)
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("licence")).alias("notices"))
         .withColumnRenamed("doc_id", "noticed_id")
     )

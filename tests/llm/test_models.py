@@ -2,6 +2,8 @@
 
 import math
 import random
+import textwrap
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -87,3 +89,23 @@ def test_licences_in_other_spelling_and_inside_documents(spark, documents):
     got = {r.doc_id: (r.licence, r.notices) for r in licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1][0] == "MIT" and got[2] == (None, ["MIT"]) and got[3] == (None, []) and got[4] == (None, []) and got[5][0] == "ISC"
     assert licences.scan(documents).count() == documents.count()
+
+
+def test_long_licences_file_headers_and_texts_inside_documents(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    full = {name: (Path(licences.__file__).parent / "licence_files" / f"{name}.txt").read_text() for name in names}
+    rows = [(k, full[name]) for k, name in enumerate(names)]
+    # The same paragraphs in lines of another width.
+    rows += [(10 + k, "\n\n".join(textwrap.fill(p, 61) if "Copyright (" not in p else p for p in full[name].split("\n\n"))) for k, name in enumerate(names)]
+    # Source files made up for the test.
+    header = full["Apache-2.0"][full["Apache-2.0"].index("   Licensed under the Apache"):]
+    gnu = full["GPL-3.0"][full["GPL-3.0"].index("    This program is free software: you"):].split("\n\n")[0]
+    rows += [(20, "# Copyright 2001 A. Person\n#\n" + "".join(f"# {line}\n" for line in header.splitlines()) + "\nimport os\n"),
+             (21, "/*\n" + "".join(f" * {line}\n" for line in gnu.splitlines()) + " */\nint x;\n"),
+             (22, "About this tool.\n\n" + KNOWN_TEXTS["MIT"][0] + "\nThanks to all.\n"),
+             (23, "Terms:\n" + KNOWN_TEXTS["BSD-3-Clause"][0].replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ") + "\nEnd of file.\n"),
+             (24, "The Apache License and the GNU General Public License are licences.")]
+    got = {r.doc_id: (r.licence, r.notices) for r in licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, name in enumerate(names):
+        assert got[k] == got[10 + k] == (name, [name])
+    assert [got[k] for k in range(20, 25)] == [(None, ["Apache-2.0"]), (None, ["GPL-3.0"]), (None, ["MIT"]), (None, ["BSD-3-Clause"]), (None, [])]
