@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import text as tx
 from ledgerline.llm.token_ids import PieceEncoder
+from ledgerline.session import new_work_path
 from ledgerline.tables import read_table
 
 SCHEMA = pa.schema([
@@ -79,6 +80,14 @@ def write_by_length(sequences: DataFrame, path: str) -> None:
     sequences.write.partitionBy("length").parquet(path)
 
 
+def grouped_by_length(sequences: DataFrame) -> DataFrame:
+    """The same sequences, written to one folder per length under the shared folder and read from there."""
+    spark = sequences.sparkSession
+    path = new_work_path(spark, "sequences")
+    write_by_length(sequences, path)
+    return spark.read.schema(sequences.schema).parquet(path).select(sequences.columns)
+
+
 def with_checksums(sequences: DataFrame) -> DataFrame:
     """Packed sequences with the CRC-32 of their ids instead of the ids."""
     return sequences.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
@@ -92,4 +101,5 @@ def read_definition(tokenizer_dir: str | None, name: str) -> str:
 
 def run_packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of at most 2048 word-level BPE tokens."""
-    return with_checksums(pack_documents(read_table(spark, root, "documents"), read_definition(tokenizer_dir, "word_bpe_49k.json"), end_id=1))
+    packed = pack_documents(read_table(spark, root, "documents"), read_definition(tokenizer_dir, "word_bpe_49k.json"), end_id=1)
+    return with_checksums(grouped_by_length(packed))

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import byte_bpe, packing, token_store
@@ -38,6 +39,16 @@ def test_sequences_hold_each_id_once_without_padding(documents, rows, tokenizer_
         assert np.frombuffer(b"".join(r.ids for r in pieces), "<u4").tolist() == [*encode(text), 1]
 
 
+def test_sequences_are_read_from_one_folder_per_length(spark, documents, data_dir, tokenizer_dir):
+    packed = packing.pack_documents(documents, packing.read_definition(tokenizer_dir, "word_bpe_49k.json"), end_id=1, longest=256)
+    grouped = packing.grouped_by_length(packed)
+    assert grouped.schema.simpleString() == packed.schema.simpleString()
+    assert sorted(map(str, grouped.drop("sequence_id").collect())) == sorted(map(str, packed.drop("sequence_id").collect()))
+    assert all(f"/length={r.length}/" in r.file for r in grouped.select("length", F.input_file_name().alias("file")).collect())
+    assert packing.grouped_by_length(packed.limit(0)).count() == 0
+    assert all("/length=" in file for file in packing.run_packed_sequences(spark, f"{data_dir}/sf0.001", tokenizer_dir).inputFiles())
+
+
 def test_token_files_give_back_all_ids_in_order(spark, documents, rows, tokenizer_dir, tmp_path):
     encode = library(tokenizer_dir, "byte_bpe_50k.json")
     once = documents.dropDuplicates(["doc_id"])
