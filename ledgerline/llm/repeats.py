@@ -1,11 +1,11 @@
-"""Remove passages that repeat earlier text, through prefix-partitioned suffix trees.
+"""Remove passages that repeat earlier text, by comparing suffixes that share a prefix.
 
 Every suffix of a text is a run of words from some position to the end. Only suffixes at
 chosen positions are kept: in each window, the position whose next words hash lowest, so
-equal windows choose the same one. A suffix goes to the group of its prefix, and groups
-are small enough for one task. In a group, suffixes with one prefix form a subtree; its
-inner nodes as deep as a window are the windows found at several places. All their leaves
-but the first are repeats.
+equal windows choose the same one. A suffix goes to the group of its prefix, so all
+suffixes with one prefix are searched by one task, however frequent it is. There, the
+windows around them are matched by hash, as the nodes of a suffix tree at that depth
+would be. All places of a window but the first are repeats.
 """
 
 from __future__ import annotations
