@@ -16,8 +16,8 @@ from ledgerline.llm import text as tx
 
 # Pieces sent to the tokenizer in one call.
 CALL = 1024
-# One word of Latin letters, with the white space before it.
-LATIN_WORD = re.compile(r"\s?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
+# One word of Latin letters, with the white space before it. U+0130 is left out: in lower case it is two characters.
+LATIN_WORD = re.compile(r"[ \t\n\r]?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]+")
 
 
 def byte_symbols() -> dict[int, str]:
