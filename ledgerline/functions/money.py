@@ -73,3 +73,16 @@ def ratio_half_even(numerator: Column | str, denominator: Column | str, places:
 def ratio_amount(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
     """:func:`ratio_half_even` given as a double."""
     return ratio_half_even(numerator, denominator, places).cast("double")
+
+
+def total_of_amounts(amount: Column | str, places: int = 2) -> Column:
+    """Sum of doubles that stand for amounts, as a double; 0 when there is nothing to add.
+
+    They are added exactly as decimals. Only a total that no decimal can hold is the sum of
+    the doubles, so that a single absurd amount doesn't stop a report.
+    """
+    c = F.col(amount) if isinstance(amount, str) else amount
+    exact = c.try_cast(DecimalType(38, places))
+    fits = (F.count(exact) == F.count(c)) & F.try_sum(exact).isNotNull()
+    rough = F.coalesce(F.sum(c), F.lit(0.0))
+    return F.when(fits, round_half_even(F.try_sum(exact), places).cast("double")).otherwise(rough)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -10,6 +12,7 @@ from ledgerline.functions.text import strip
 
 # Exact decimal used for numbers parsed from text: 20 integer and 10 fraction digits.
 NUMBER = DecimalType(30, 10)
+LARGEST = Decimal("9" * 20 + "." + "9" * 10)
 
 # A finite ASCII decimal or exponent literal: 12, -3.5, .5, 1e3, 2.5E-1.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -36,6 +39,22 @@ def parse_number(col: Column | str, outer_space: bool = True, dtype: DecimalType
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(dtype))
 
 
+def parse_any_number(col: Column | str, outer_space: bool = True) -> tuple[Column, Column]:
+    """A number of any size as an exact decimal, and as a double where the decimal can't hold it.
+
+    A value of 1e20 or more that is finite as a double is the largest decimal (or the
+    smallest), so that it keeps its place among the others; its own value is the second
+    column, which is null for all others. Both are null when there is no such number.
+    """
+    c = _c(col)
+    text = strip(c) if outer_space else c
+    exact = parse_number(text, outer_space=False)
+    rough = F.when(text.rlike(NUMBER_PATTERN) & exact.isNull(), text.try_cast("double"))
+    rough = F.when(F.abs(rough) < float("inf"), rough)
+    end = F.when(rough > 0, F.lit(LARGEST)).when(rough < 0, F.lit(-LARGEST)).when(rough == 0, F.lit(0).cast(NUMBER))
+    return F.coalesce(exact, end), rough
+
+
 def parse_utc_timestamp(col: Column | str) -> Column:
     """Instant from ISO-8601 text; a value without zone is UTC. Null when unreadable.
 

@@ -10,6 +10,10 @@ and method ``UNKNOWN``. A record is an anomaly when latency < 0 or status ≠ 0
 lies outside 100..599, and an outlier when its filled latency lies strictly
 outside q1 − 1.5·IQR .. q3 + 1.5·IQR of all filled latencies.
 
+Numbers may be as large as a double can be. A status beyond bigint is an anomaly and null
+in the output. Latencies of 1e20 or more are kept; in quantiles they count as the largest
+numbers, and a quantile that falls on one is given as 1e20.
+
 Raw lines are parsed once and the typed lines are written to the shared
 folder; the quarantine and every section read that copy. The statistics come
 from one aggregation of latency value counts: the median, then the quartiles
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.formatting import iso_day, iso_second
 from ledgerline.functions.money import ratio_half_even, round_half_even
-from ledgerline.functions.parsing import parse_number, parse_utc_timestamp
+from ledgerline.functions.parsing import parse_any_number, parse_utc_timestamp
 from ledgerline.functions.text import is_blank
 from ledgerline.operators.joins import skew_split_join
 from ledgerline.operators.quantiles import exact_quantiles, exact_quantiles_from_counts
@@ -73,6 +77,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     numeric status and latency (before filling). The raw text is kept only
     for lines that are not objects, for the quarantine."""
     p = parsed_lines(lines).where(F.col("_kind") != "blank")
+    latency, wide = parse_any_number("response_time_ms")
     return p.select(
         "line_no",
         "received_at",
@@ -83,8 +88,9 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         parse_utc_timestamp("timestamp").alias("ts"),
         "endpoint",
         "method",
-        parse_number("status").alias("status_num"),
-        parse_number("response_time_ms").alias("latency"),
+        parse_any_number("status")[0].alias("status_num"),
+        latency.alias("latency"),
+        wide.alias("latency_wide"),
     )
 
 
@@ -101,10 +107,31 @@ def filled_status() -> F.Column:
     return F.coalesce(F.col("status_num"), F.lit(0))
 
 
+def whole_status() -> F.Column:
+    """The filled status without its fraction; null beyond bigint."""
+    return filled_status().try_cast("bigint")
+
+
+def latency_sums(latency: str) -> list[F.Column]:
+    """Count and sum of latencies, those beyond the exact decimals summed by themselves."""
+    return [
+        F.count(latency).alias("latency_count"),
+        F.sum(F.when(F.col("latency_wide").isNull(), F.col(latency))).alias("latency_sum"),
+        F.sum("latency_wide").alias("latency_wide_sum"),
+    ]
+
+
+def mean_latency() -> F.Column:
+    """Mean of :func:`latency_sums`, exact unless a sum is too large for that; null without latencies."""
+    rough = (F.coalesce(F.col("latency_sum").cast("double"), F.lit(0.0)) + F.coalesce("latency_wide_sum", F.lit(0.0))) / F.col("latency_count")
+    exact = F.col("latency_wide_sum").isNull() & (F.abs("latency_sum") < F.lit(Decimal(10) ** 24))
+    return F.when(F.col("latency_count") > 0, F.when(exact, ratio_half_even("latency_sum", "latency_count").cast("double")).otherwise(rough))
+
+
 def requests(lines: DataFrame) -> DataFrame:
     """Kept records as ts, endpoint and status, gaps filled; no latency statistics are computed."""
     kept = typed_records(spread(lines)).where(F.col("ts").isNotNull())
-    return kept.select("ts", filled_endpoint().alias("endpoint"), filled_status().cast("bigint").alias("status"))
+    return kept.select("ts", filled_endpoint().alias("endpoint"), whole_status().alias("status"))
 
 
 def unparseable_timestamps(lines: DataFrame) -> DataFrame:
@@ -114,11 +141,11 @@ def unparseable_timestamps(lines: DataFrame) -> DataFrame:
     )
 
 
-def latency_statistics(kept: DataFrame) -> DataFrame:
+def latency_statistics(kept: DataFrame, fences: bool = True) -> DataFrame:
     """One row: present count, missing count, median, q1, q3 and the fences.
 
     All values are exact decimals; the fences are null when no record has a
-    latency.
+    latency, and without ``fences``, which saves a second look at the values.
     """
     counts = materialize(kept.groupBy("latency").agg(F.count(F.lit(1)).alias("_w")), "latency_counts")
     present = counts.where(F.col("latency").isNotNull())
@@ -128,6 +155,8 @@ def latency_statistics(kept: DataFrame) -> DataFrame:
     )
     median = exact_quantiles_from_counts(present, "latency", "_w", {"median": 0.5})
     base = totals.join(median.select("median"), F.lit(True), "left")
+    if not fences:
+        return base.withColumns({c: F.lit(None).cast(QUARTILE) for c in ("q1", "q3", "lower", "upper")})
     filled = present.unionByName(
         base.where(F.col("median").isNotNull() & (F.col("missing_count") > 0)).select(
             F.col("median").cast(present.schema["latency"].dataType).alias("latency"),
@@ -166,15 +195,17 @@ class LogFrames:
         return self.flagged.orderBy("ts").select(*RECORD_COLUMNS)
 
 
-def preprocess(lines: DataFrame) -> LogFrames:
+def preprocess(lines: DataFrame, fences: bool = True) -> LogFrames:
     """Parse, drop, fill and flag; ``flagged`` keeps unrounded helper columns.
 
+    Reports that don't tell outliers can do without the ``fences``.
+
     Lines are parsed once: the kept typed records and the latency statistics
     are written to the checkpoint folder, and every section reads them.
     """
     typed = materialize(typed_lines(spread(lines)), "parsed_log_lines")
     kept = typed.where((F.col("kind") == "object") & F.col("ts").isNotNull())
-    stats = materialize(latency_statistics(kept), "latency_statistics")
+    stats = materialize(latency_statistics(kept, fences), "latency_statistics")
     # The statistics are one row: its values enter the plan as literals, which
     # keeps the row-level plan a plain scan-and-project.
     row = stats.first()
@@ -187,11 +218,12 @@ def preprocess(lines: DataFrame) -> LogFrames:
         iso_second("ts").alias("timestamp"),
         filled_endpoint().alias("endpoint"),
         F.when(is_blank("method"), F.lit("UNKNOWN")).otherwise(F.col("method")).alias("method"),
-        filled_status().cast("bigint").alias("status"),
-        round_half_even(filled_latency, 2).cast("double").alias("response_time_ms"),
+        whole_status().alias("status"),
+        F.coalesce("latency_wide", round_half_even(filled_latency, 2).cast("double")).alias("response_time_ms"),
         anomaly_rule(filled_latency, filled_status()).alias("is_anomaly"),
         F.coalesce((filled_latency < F.col("lower")) | (filled_latency > F.col("upper")), F.lit(False)).alias("is_outlier"),
         filled_latency.alias("latency_exact"),
+        "latency_wide",
         F.col("latency").isNull().alias("filled_response_time"),
         F.col("status_num").isNull().alias("filled_status"),
         is_blank("endpoint").alias("filled_endpoint"),
@@ -294,11 +326,9 @@ def hourly_endpoint_health(frames: LogFrames) -> DataFrame:
             F.count(F.lit(1)).alias("requests"),
             F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
             F.count_if("is_anomaly").alias("anomalies"),
-            F.sum("latency_exact").alias("_s"),
-            F.count("latency_exact").alias("_n"),
+            *latency_sums("latency_exact"),
         )
-        .select("hour", "endpoint", "requests", "server_errors", "anomalies",
-                ratio_half_even("_s", "_n").cast("double").alias("avg_response_time_ms"))
+        .select("hour", "endpoint", "requests", "server_errors", "anomalies", mean_latency().alias("avg_response_time_ms"))
         .orderBy("hour", "endpoint")
     )
 
@@ -386,8 +416,8 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_log_lines")
 
 
-def _frames(spark: SparkSession, root: str) -> LogFrames:
-    return preprocess(_lines(spark, root))
+def _frames(spark: SparkSession, root: str, fences: bool = True) -> LogFrames:
+    return preprocess(_lines(spark, root), fences)
 
 
 def run_cleaned_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -411,7 +441,7 @@ def run_response_time_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_response_time_median(spark: SparkSession, root: str) -> DataFrame:
-    return response_time_median(_frames(spark, root))
+    return response_time_median(_frames(spark, root, fences=False))
 
 
 def run_jsonl_log_records(spark: SparkSession, root: str) -> DataFrame:
@@ -431,15 +461,15 @@ def run_repeated_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_endpoint_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return endpoint_latency_quantiles(_frames(spark, root))
+    return endpoint_latency_quantiles(_frames(spark, root, fences=False))
 
 
 def run_endpoint_iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return endpoint_iqr_outliers(_frames(spark, root))
+    return endpoint_iqr_outliers(_frames(spark, root, fences=False))
 
 
 def run_hourly_endpoint_health(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_endpoint_health(_frames(spark, root))
+    return hourly_endpoint_health(_frames(spark, root, fences=False))
 
 
 def run_status_class_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -447,17 +477,18 @@ def run_status_class_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx_latency_quantiles(_frames(spark, root))
+    return approx_latency_quantiles(_frames(spark, root, fences=False))
 
 
 def run_approx_endpoint_latency_median(spark: SparkSession, root: str) -> DataFrame:
-    return approx_endpoint_latency_median(_frames(spark, root))
+    return approx_endpoint_latency_median(_frames(spark, root, fences=False))
 
 
 def run_api_log_preprocessing(spark: SparkSession, root: str) -> DataFrame:
     report = preprocess_logs(_lines(spark, root))
-    write_sections(report.sections, new_work_path(spark, "api_log_preprocessing"))
-    return report["cleaned_logs"]
+    written = write_sections(report.sections, new_work_path(spark, "api_log_preprocessing"))
+    cleaned = report["cleaned_logs"]
+    return spark.read.schema(cleaned.schema).json(written["cleaned_logs"]).orderBy("timestamp")
 
 
 def endpoint_daily_error_rate(records: DataFrame) -> DataFrame:

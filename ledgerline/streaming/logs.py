@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.formatting import iso_second
-from ledgerline.functions.money import ratio_half_even, round_half_even
+from ledgerline.functions.money import round_half_even
 from ledgerline.functions.text import is_blank
-from ledgerline.plans.logs import anomaly_rule, bad_lines, typed_records
+from ledgerline.plans.logs import anomaly_rule, bad_lines, filled_status, latency_sums, mean_latency, typed_records, whole_status
 from ledgerline.session import new_work_path, use_utc
 from ledgerline.streaming.sinks import append_parquet, batch_results
 from ledgerline.tables import read_table_stream
@@ -22,9 +22,8 @@ from ledgerline.tables import read_table_stream
 
 def clean_records(lines: DataFrame) -> DataFrame:
     """Kept records, each cleaned on its own: line_no, received_at, ts, timestamp,
-    endpoint, method, status, response_time_ms, latency (exact) and is_anomaly."""
+    endpoint, method, status, response_time_ms, latency (exact), latency_wide and is_anomaly."""
     rec = typed_records(lines).where(F.col("ts").isNotNull())
-    status = F.coalesce(F.col("status_num"), F.lit(0))
     return rec.select(
         "line_no",
         "received_at",
@@ -32,10 +31,11 @@ def clean_records(lines: DataFrame) -> DataFrame:
         iso_second("ts").alias("timestamp"),
         F.when(is_blank("endpoint"), F.lit("/unknown")).otherwise(F.col("endpoint")).alias("endpoint"),
         F.when(is_blank("method"), F.lit("UNKNOWN")).otherwise(F.col("method")).alias("method"),
-        status.cast("bigint").alias("status"),
-        round_half_even("latency", 2).cast("double").alias("response_time_ms"),
-        F.col("latency"),
-        anomaly_rule(F.col("latency"), status).alias("is_anomaly"),
+        whole_status().alias("status"),
+        F.coalesce("latency_wide", round_half_even("latency", 2).cast("double")).alias("response_time_ms"),
+        "latency",
+        "latency_wide",
+        anomaly_rule(F.col("latency"), filled_status()).alias("is_anomaly"),
     )
 
 
@@ -57,8 +57,7 @@ def minute_counts(lines: DataFrame) -> DataFrame:
     return rec.groupBy(F.window("ts", "1 minute").start.alias("window_start"), "endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if("is_anomaly").alias("anomalies"),
-        F.count("latency").alias("latency_count"),
-        F.sum("latency").alias("latency_sum"),
+        *latency_sums("latency"),
     )
 
 
@@ -70,18 +69,17 @@ def hourly_health(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
         F.count_if("is_anomaly").alias("anomalies"),
-        F.count("latency").alias("latency_count"),
-        F.sum("latency").alias("latency_sum"),
+        *latency_sums("latency"),
     )
 
 
 def windows_table(spark: SparkSession, path: str, start: str) -> DataFrame:
     """The counts per window and endpoint of all micro-batches together, with the mean latency."""
     parts = spark.read.parquet(path).drop("batch_id")
-    counts = [c for c in parts.columns if c not in (start, "endpoint", "latency_sum")]
-    total = parts.groupBy(start, "endpoint").agg(*(F.sum(c).alias(c) for c in [*counts, "latency_sum"]))
-    mean = ratio_half_even("latency_sum", "latency_count").cast("double").alias("avg_response_time_ms")
-    return total.select(start, "endpoint", *counts, mean).orderBy(start, "endpoint")
+    sums = ["latency_sum", "latency_wide_sum"]
+    counts = [c for c in parts.columns if c not in (start, "endpoint", *sums)]
+    total = parts.groupBy(start, "endpoint").agg(*(F.sum(c).alias(c) for c in [*counts, *sums]))
+    return total.select(start, "endpoint", *counts, mean_latency().alias("avg_response_time_ms")).orderBy(start, "endpoint")
 
 
 def minute_counts_table(spark: SparkSession, path: str) -> DataFrame:
