@@ -3,9 +3,11 @@
 The matrix has a row for each distinct n-gram set and a column for each n-gram. Sets
 similar enough differ in few n-grams, and their sizes bound how many. With the columns
 dealt into one part more than that, two such sets agree on a whole part. Sets that agree
-on a part are brought together, and for each block of such rows the product with itself
-counts the n-grams that pairs have in common, a block of columns at a time. Pairs below
-the overlap that their sizes require are discarded. No link is missed.
+on a part are brought together. There, a short sketch of each set tells pairs that differ in
+too many n-grams, so that unrelated texts which share a rare phrase don't form chains. For
+each block of the rows left together, the product with itself counts the n-grams that pairs
+have in common, a block of columns at a time. Pairs below the overlap that their sizes
+require are discarded. No link is missed, but for a chance of about one in a trillion.
 
 Frequent n-grams say little about similarity, so they are left out of the parts. The same
 bound holds for what remains, whichever n-grams are left out of all sets alike.
@@ -27,8 +29,10 @@ from ledgerline.llm.components import connected_components
 from ledgerline.session import materialize
 from ledgerline.tables import read_table
 
-GRAM_BITS = 44
-SIGNATURE = np.dtype([("signature", "<i8"), ("set", "<i8")])
+# A sketch has a bit for the parity of the n-grams that fall on it, and about so many n-grams.
+SKETCH_WORDS = 3
+SKETCHED = 128
+SIGNATURE = np.dtype([("signature", "<i8"), ("set", "<i8"), ("sketch", "<u8", SKETCH_WORDS), ("apart", "<i2")])
 # Rows and n-grams of one block of the product.
 BLOCK_ROWS = 512
 BLOCK_GRAMS = 1 << 20
@@ -50,12 +54,17 @@ def gram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     spans = tx.windows(hashed, size)
     starts = np.flatnonzero(document[size - 1:] == document[:len(spans)]) if len(spans) else np.zeros(0, np.int64)
     short = np.flatnonzero((counts > 0) & (counts < size))
-    whole = np.array([tx.windows(hashed[ends[d]:ends[d + 1]], counts[d], seed=int(counts[d]))[0] for d in short], np.uint64)
-    owner = np.concatenate([document[starts], short]).astype(np.uint64)
-    grams = np.concatenate([spans[starts], whole])
-    keys = np.unique((owner << np.uint64(GRAM_BITS)) | (grams >> np.uint64(64 - GRAM_BITS)))
-    owner = (keys >> np.uint64(GRAM_BITS)).astype(np.int64)
-    return keys & np.uint64((1 << GRAM_BITS) - 1), np.bincount(owner, minlength=len(counts))
+    bounds = tx.offsets_of(np.where(counts < size, counts > 0, counts - size + 1))
+    grams = np.empty(bounds[-1], np.uint64)
+    alone = np.zeros(len(grams), bool)
+    alone[bounds[short]] = True
+    grams[~alone] = spans[starts]
+    grams[alone] = [tx.windows(hashed[ends[d]:ends[d + 1]], counts[d], seed=int(counts[d]))[0] for d in short]
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        grams[a:b].sort()
+    new = np.append(True, grams[1:] != grams[:-1])[:len(grams)]
+    new[bounds[:-1][bounds[:-1] < len(grams)]] = True
+    return grams[new], np.diff(tx.offsets_of(new)[bounds])
 
 
 def fingerprints(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -93,6 +102,26 @@ def bands(percent: int, longest: int) -> list[Band]:
     return out
 
 
+def sketches(mixed: np.ndarray, lengths: np.ndarray, band: Band) -> tuple[np.ndarray, int]:
+    """A sketch of every set in a band, and the number of bits in which similar ones may differ.
+
+    Each n-gram that only one of two sets has turns one bit at most, so sets that differ in
+    more bits than n-grams can't be similar. Of large sets only a share of the n-grams is
+    looked at; the limit then leaves room for an uneven share.
+    """
+    share = min(1.0, SKETCHED / band.high)
+    bit = (mixed & np.uint64(0xFFFF)) % np.uint64(64 * SKETCH_WORDS)
+    turned = np.uint64(1) << (bit % np.uint64(64))
+    seen = (mixed >> np.uint64(16)) & np.uint64(0xFFFF) < np.uint64(int(share * 65536))
+    out = np.zeros((len(lengths), SKETCH_WORDS), np.uint64)
+    filled = np.flatnonzero(lengths)
+    for word in range(SKETCH_WORDS if len(filled) else 0):
+        mine = np.where(seen & (bit // np.uint64(64) == word), turned, np.uint64(0))
+        out[filled, word] = np.bitwise_xor.reduceat(mine, tx.offsets_of(lengths)[filled])
+    likely = band.differ * share
+    return out, band.differ if share == 1 else min(band.differ, int(likely + 8 * np.sqrt(likely) + 9))
+
+
 def signatures(grams: np.ndarray, counts: np.ndarray, sizes: np.ndarray, sets: np.ndarray, percent: int, last: bool) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the parts of each set, for every band in which it may find a partner.
 
@@ -109,6 +138,7 @@ def signatures(grams: np.ndarray, counts: np.ndarray, sizes: np.ndarray, sets: n
             continue
         mine, lengths = tx.ragged_take(grams, ends, rows)
         mixed = tx.mix(mine, number + 20)
+        sketch, apart = sketches(mixed, lengths, band)
         part = ((mixed >> np.uint64(32)) * np.uint64(band.parts) >> np.uint64(32)).astype(np.int64)
         cell = np.repeat(np.arange(len(rows)) * band.parts, lengths) + part
         size = len(rows) * band.parts
@@ -122,6 +152,8 @@ def signatures(grams: np.ndarray, counts: np.ndarray, sizes: np.ndarray, sets: n
         place = (chosen % band.parts).astype(np.uint64) + np.uint64((2 * number + last) << 32)
         records["signature"] = tx.mix(sums[chosen] + tx.mix(place, 5)).view(np.int64)
         records["set"] = sets[rows][chosen // band.parts]
+        records["sketch"] = sketch[chosen // band.parts]
+        records["apart"] = min(apart, 64 * SKETCH_WORDS)
         found.append(records)
     return np.concatenate(found) if found else np.zeros(0, SIGNATURE), np.flatnonzero(sparse)
 
@@ -160,8 +192,21 @@ def describe(documents: DataFrame, size: int) -> DataFrame:
 DESCRIBED = ["doc_id", "text_hash", "n_shingles", "set", "gram", "copies"]
 
 
+def close_sketches(sketch: np.ndarray, apart: int) -> np.ndarray:
+    """Spanning links between sets that agree on a part and whose sketches allow a link."""
+    links, left, queue = [], np.arange(1, len(sketch)), [0]
+    while len(left):
+        at = queue.pop() if queue else int(left[0])
+        near = np.bitwise_count(sketch[left] ^ sketch[at]).sum(1, dtype=np.int64) <= apart
+        found = left[near]
+        left = left[~near]
+        links.append(np.stack([np.full(len(found), at), found], 1)[found != at])
+        queue.extend(found[found != at].tolist())
+    return np.concatenate(links) if links else np.zeros((0, 2), np.int64)
+
+
 def candidate_links(documents: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Links a, b from each set to the smallest one that agrees with it on a part."""
+    """Links a, b that join all sets which agree on a part and may be similar."""
     blocks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
@@ -180,13 +225,20 @@ def candidate_links(documents: DataFrame, frequent: np.ndarray, size: int, perce
 
     def match(table: pa.Table) -> pa.Table:
         records = tx.from_blocks(table["records"], SIGNATURE)
-        order = np.argsort(records["signature"], kind="stable")
-        signature, sets = records["signature"][order], records["set"][order]
-        starts = np.flatnonzero(np.diff(signature, prepend=signature[0] - 1 if len(signature) else 0))
-        smallest = np.minimum.reduceat(sets, starts)
+        records = records[np.lexsort((records["set"], records["signature"]))]
+        signature, sets = records["signature"], records["set"]
+        # The same set may come from several slices.
+        first = np.append(True, (signature[1:] != signature[:-1]) | (sets[1:] != sets[:-1]))[:len(sets)]
+        records = records[first]
+        signature, sets, sketch = records["signature"], records["set"], records["sketch"]
+        starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1])[:len(sets)])
         lengths = np.diff(np.append(starts, len(sets)))
-        leader = np.repeat(smallest, lengths)
-        links = np.unique(np.stack([leader, sets], 1)[leader != sets], axis=0)
+        twos = starts[lengths == 2]
+        near = np.bitwise_count(sketch[twos] ^ sketch[twos + 1]).sum(1, dtype=np.int64) <= records["apart"][twos]
+        found = [np.stack([sets[twos[near]], sets[twos[near] + 1]], 1)]
+        for a, n in zip(starts[lengths > 2].tolist(), lengths[lengths > 2].tolist()):
+            found.append(sets[a:a + n][close_sketches(sketch[a:a + n], int(records["apart"][a]))])
+        links = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     signed = documents.select("text").mapInArrow(sign, "block int, records binary")

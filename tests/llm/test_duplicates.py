@@ -1,8 +1,12 @@
 """Duplicate operators against plain-Python readings of their definitions."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from ledgerline.llm import line_dedup, repeats, set_join
 from ledgerline.llm.components import connected_components
 
@@ -79,3 +83,24 @@ def test_passages_whose_hashes_agree_in_half_their_bits_both_stay(spark):
     texts = [f"all parts below stay under clause number 9627 item {k} of the list is kept as it was written here" for k in (14779, 185483)]
     got = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r.doc_id, r.text, r.n_removed) for r in got} == {(0, texts[0], 0), (1, texts[1], 0)}
+
+
+def test_texts_that_share_rare_phrases_form_no_candidate_groups(spark):
+    # Phrases made up at random: each is in 20 of the texts, and no two texts are alike.
+    chance = random.Random(4)
+    phrases = [" ".join(f"w{chance.randrange(50000)}" for _ in range(12)) for _ in range(600)]
+    deck = [p for p in range(600) for _ in range(20)]
+    chance.shuffle(deck)
+    texts = [(i, " ".join(phrases[p] for p in deck[i * 12:i * 12 + 12])) for i in range(1000)]
+    near = [(2000 + i, text.replace(text.split()[9], "changed", 1)) for i, text in texts[:50]]
+    frame = spark.createDataFrame(texts + near, "doc_id long, text string").repartition(4)
+    links = set_join.candidate_links(frame, np.zeros(0, np.uint64), 4, 85)
+    assert 50 <= links.count() < 80
+    groups = {r.doc_id: r.component_id for r in set_join.join_similar(frame).collect()}
+    assert groups == {i: i for i, _ in texts} | {2000 + i: i for i in range(50)}
+
+
+def test_long_texts_have_exact_set_sizes():
+    words_ = [f"{i:x}" for i in range(1_500_000)]
+    _, counts = set_join.gram_sets(pa.array(["a b", " ".join(words_), "", "a b c d a b c d a"]), 4)
+    assert counts.tolist() == [1, 1_499_997, 0, 4]
