@@ -4,6 +4,9 @@ Each line of a text is content or boilerplate. The field scores how well a line'
 features fit a label and how well neighbouring labels fit each other; Viterbi decoding
 finds the best labelling of the whole text. A text stays if enough of its words are in
 content lines and it passes two base rules.
+
+That a line is part of a template shows in other texts: several hold it, though they have
+little else in common. Such lines are found over the whole corpus first.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm import text as tx
-from ledgerline.llm.quality_model import SYMBOLS, labelled_sample
+from ledgerline.llm.quality_model import SYMBOLS, labelled_ids
+from ledgerline.session import materialize
 from ledgerline.tables import read_table
 
 BOILERPLATE, CONTENT = 0, 1
@@ -34,28 +38,34 @@ LINE_FEATURES = {
     "punctuation": [0.001, 0.01, 0.02, 0.04, 0.08, 0.15],
     "sentence end": [0.5],
     "repeated line": [0.5],
+    "template line": [0.5],
 }
 BINS = 10
+TEMPLATE = BINS * (len(LINE_FEATURES) - 1)
+# Different texts that hold a line of a template.
+SHARED_BY = 3
+LINE = np.dtype([("hash", "<i8"), ("words", "<u4"), ("features", "u1", len(LINE_FEATURES))])
 
 
-def within(document: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """One 64-bit key for a hash and the number of its document in the slice."""
-    return (document.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20))
-
-
-def occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key, how often it occurs, and whether it occurred before."""
-    _, first, back, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    return counts[back], first[back] != np.arange(len(keys))
+def occurrences(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each hash occurs with the same owner, and whether it occurred there before."""
+    order = np.lexsort((hashes, owner))
+    new = np.append(True, (owner[order][1:] != owner[order][:-1]) | (hashes[order][1:] != hashes[order][:-1]))[:len(order)]
+    starts = np.flatnonzero(new)
+    counts, before = np.empty(len(order), np.int64), np.empty(len(order), bool)
+    counts[order] = np.repeat(np.diff(np.append(starts, len(order))), np.diff(np.append(starts, len(order))))
+    before[order] = ~new
+    return counts, before
 
 
 @dataclass
 class Lines:
-    """Lines of a slice of texts: text number, word count and binned features."""
+    """Lines of a slice of texts: text number, word count, binned features and hash."""
 
     document: np.ndarray
     words: np.ndarray
     features: np.ndarray
+    hashes: np.ndarray | None = None
 
 
 def measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], Lines]:
@@ -69,12 +79,13 @@ def measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], Lines]:
     word_line = np.repeat(np.arange(len(lines)), line_words)
     document = owner[word_line]
     hashed = tx.hash_unique(flat)
-    _, copied = occurrences(within(owner, tx.hash_unique(lines)))
+    line_hash = tx.hash_unique(lines)
+    _, copied = occurrences(owner, line_hash)
 
     spans = tx.windows(hashed, 3)
     inside = document[2:] == document[:-2] if len(hashed) > 2 else np.zeros(0, bool)
     starts = np.flatnonzero(inside)
-    often, _ = occurrences(within(document[starts], spans[starts]))
+    often, _ = occurrences(document[starts], spans[starts])
     covered = np.zeros(len(hashed) + 2, bool)
     for k in range(3):
         covered[starts[often > 1] + k] = True
@@ -89,13 +100,13 @@ def measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], Lines]:
     symbols = total(SYMBOLS)
     # Bytes that begin a code point and aren't ASCII white space.
     characters = total(((code < 128) | (code >= 192)) & (code != 32) & ((code < 9) | (code > 13)))
-    _, repeated_word = occurrences((word_line.astype(np.uint64) << np.uint64(40)) | (hashed >> np.uint64(24)))
+    _, repeated_word = occurrences(word_line, hashed)
     distinct = np.bincount(word_line[~repeated_word], minlength=len(lines))
     some = np.maximum(line_words, 1)
     ending = pc.match_substring_regex(lines, r"[.!?:…][\"'»”)]*\s*$").to_numpy(zero_copy_only=False)
     measured = [
         line_words, characters / some, distinct / some, symbols / size, total((code >= 48) & (code < 58)) / size,
-        total((code >= 65) & (code < 91)) / size, total(tx.MARK) / size, ending, copied,
+        total((code >= 65) & (code < 91)) / size, total(tx.MARK) / size, ending, copied, np.zeros(len(lines)),
     ]
     binned = np.stack([BINS * k + np.searchsorted(edges, m, side="right") for k, (edges, m) in enumerate(zip(LINE_FEATURES.values(), measured))], 1)
 
@@ -108,7 +119,7 @@ def measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], Lines]:
         "n_repeat_words": np.bincount(document[covered[:len(hashed)]], minlength=n).astype(np.int64),
     }
     full = np.flatnonzero(line_words)
-    return counts, Lines(owner[full], line_words[full], binned[full])
+    return counts, Lines(owner[full], line_words[full], binned[full], line_hash[full])
 
 
 class Chains:
@@ -198,60 +209,115 @@ def train(lines: Lines, labels: np.ndarray, steps: int = 60, rate: float = 0.3,
     return field
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample: int = 3000) -> LineField:
-    """Learn the field from at most ``sample`` labelled documents.
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
 
-    There are no marks for single lines, so each line takes the mark of its document:
-    lines of poor documents count as boilerplate, lines of good ones as content.
+def describe(documents: DataFrame) -> DataFrame:
+    """Counts and lines of every document, the input of ``fit`` and ``judge``.
+
+    One row per input row: doc_id, the five counts that ``judge`` returns, ``lines`` (the
+    features of each line with a word) and ``shared`` (places of the lines that three or more
+    different texts hold). Repeated rows are rows of their own, but one text.
     """
+    schema = T.StructType([
+        documents.schema["doc_id"], T.StructField("text_hash", T.LongType()), *(T.StructField(c, T.LongType()) for c in COUNTS), T.StructField("lines", T.BinaryType()),
+    ])
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.slices(batches):
-            _, lines = measure(part.column("text"))
-            ends = tx.offsets_of(np.bincount(lines.document, minlength=part.num_rows)) * len(LINE_FEATURES)
-            yield pa.record_batch([part.column("quality").cast(pa.int32()), tx.binary(lines.features.astype(np.uint8), ends)], names=["quality", "features"])
+            counts, lines = measure(part.column("text"))
+            records = np.empty(len(lines.words), LINE)
+            records["hash"], records["words"], records["features"] = lines.hashes.view(np.int64), lines.words, lines.features
+            ends = tx.offsets_of(np.bincount(lines.document, minlength=part.num_rows)) * LINE.itemsize
+            yield pa.record_batch([part.column("doc_id"), part.column("text_hash"), *(pa.array(counts[c], pa.int64()) for c in COUNTS), tx.binary(records, ends)], names=schema.names)
+
+    def each_line(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = read_lines(batch.column("lines"))
+            starts = np.searchsorted(lines.document, np.arange(batch.num_rows))
+            owner = pa.array(lines.document)
+            yield pa.record_batch([pa.array(lines.hashes), batch.column("text_hash").take(owner), batch.column("row").take(owner),
+                                   pa.array((np.arange(len(lines.words)) - starts[lines.document]).astype(np.int32))], names=["line", "text_hash", "row", "place"])
+
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    rows = materialize(texts.mapInArrow(extract, schema).withColumn("row", F.monotonically_increasing_id()), "line_labels")
+    lines = rows.select("text_hash", "row", "lines").mapInArrow(each_line, "line long, text_hash long, row long, place int")
+    often = lines.select("line", "text_hash").distinct().groupBy("line").count().where(F.col("count") >= SHARED_BY).select("line")
+    shared = lines.join(often, "line", "left_semi").groupBy("row").agg(F.collect_list("place").alias("shared"))
+    return materialize(rows.join(shared, "row", "left").drop("row", "text_hash"), "line_labels")
+
+
+def read_lines(lines: pa.Array, shared: pa.Array | None = None) -> Lines:
+    """Lines written by ``describe``.
+
+    Those in ``shared`` have the template feature, unless they hold half of the text's words
+    or more: then the whole text has copies, which says nothing about its lines.
+    """
+    raw, bounds = tx.buffers(lines.cast(pa.large_binary()).view(pa.large_string()) if len(lines) else pa.array([], pa.large_string()))
+    records, counts = np.frombuffer(raw.tobytes(), LINE), np.diff(bounds) // LINE.itemsize
+    document, features = np.repeat(np.arange(len(counts)), counts), records["features"].astype(np.int64)
+    if shared is not None:
+        places = shared.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        owner = np.repeat(np.arange(len(counts)), pc.fill_null(pc.list_value_length(shared), 0).to_numpy(zero_copy_only=False))
+        found = np.zeros(len(records), bool)
+        found[tx.offsets_of(counts)[owner] + places] = True
+        words = np.bincount(document, records["words"], len(counts))
+        partly = 2 * np.bincount(document, records["words"] * found, len(counts)) < words
+        features[:, -1] = TEMPLATE + (found & partly[document])
+    return Lines(document, records["words"].astype(np.int64), features, records["hash"])
+
+
+def fit(described: DataFrame, labels: DataFrame, sample: int = 3000) -> LineField:
+    """Learn the field from at most ``sample`` labelled documents.
 
-    rows = labelled_sample(documents, labels, sample).mapInArrow(extract, "quality int, features binary").toArrow()
+    Template lines are boilerplate wherever they stand. There are no marks for single lines,
+    so every other line takes the mark of its document.
+    """
+    marked = described.select("doc_id", "lines", "shared").join(F.broadcast(labelled_ids(labels, sample)), "doc_id")
+    rows = marked.select("quality", "lines", "shared").toArrow()
     # Sorted, so that the model doesn't depend on the order in which tasks end.
-    rows = sorted(zip(rows["quality"].to_pylist(), rows["features"].to_pylist()))
-    counts = np.array([len(f) // len(LINE_FEATURES) for _, f in rows], np.int64)
-    binned = np.frombuffer(b"".join(f for _, f in rows), np.uint8).reshape(-1, len(LINE_FEATURES)).astype(np.int64)
-    document = np.repeat(np.arange(len(rows)), counts)
-    return train(Lines(document, np.ones(len(document)), binned), np.repeat(np.array([q for q, _ in rows], np.int64), counts))
-
+    rows = rows.take(pa.array(sorted(range(len(rows)), key=list(zip(rows["quality"].to_pylist(), rows["lines"].to_pylist())).__getitem__), pa.int64())).combine_chunks()
+    if not len(rows):
+        return train(Lines(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, len(LINE_FEATURES)), np.int64)), np.zeros(0, np.int64))
+    lines = read_lines(rows["lines"].combine_chunks(), rows["shared"].combine_chunks())
+    quality = rows["quality"].to_numpy().astype(np.int64)[lines.document]
+    return train(lines, np.where(lines.features[:, -1] > TEMPLATE, BOILERPLATE, quality))
 
-RESULT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-
-def judge(documents: DataFrame, field: LineField, least_content: float = 0.5) -> DataFrame:
-    """Whether each document stays, with the counts behind it.
+def judge(described: DataFrame, field: LineField, least_content: float = 0.4) -> DataFrame:
+    """Whether each document of ``describe`` stays, with the counts behind it.
 
     Returns doc_id, n_words, word_chars (characters in words), n_symbols (of ``#*$%&|<>``),
     n_dup_lines (lines with a word, equal to an earlier one), n_repeat_words (words in
     three-word windows that occur twice or more), base_failed (under 50 words, or over half
-    of them repeated), kept, and content_share (of the words, in content lines). A null or
-    empty text has no words and goes. Other columns are ignored.
+    of them repeated), kept, content_share (of the words, in content lines) and boilerplate
+    (places of the other lines among those with a word). A null or empty text has no words
+    and goes. Texts of any length are judged whole. No rows give no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(field)
+    shared = described.sparkSession.sparkContext.broadcast(field)
     schema = T.StructType([
-        documents.schema["doc_id"], *(T.StructField(c, T.LongType()) for c in RESULT),
-        T.StructField("base_failed", T.BooleanType()), T.StructField("kept", T.BooleanType()), T.StructField("content_share", T.DoubleType()),
+        described.schema["doc_id"], *(T.StructField(c, T.LongType()) for c in COUNTS), T.StructField("base_failed", T.BooleanType()),
+        T.StructField("kept", T.BooleanType()), T.StructField("content_share", T.DoubleType()), T.StructField("boilerplate", T.ArrayType(T.IntegerType())),
     ])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in tx.slices(batches):
-            counts, lines = measure(part.column("text"))
-            content = np.bincount(lines.document, lines.words * (shared.value.decode(lines) == CONTENT), part.num_rows)
-            n = counts["n_words"]
-            share = content / np.maximum(n, 1)
-            failed = (n < 50) | (100 * counts["n_repeat_words"] > 50 * n)
-            yield pa.record_batch([part.column("doc_id"), *(pa.array(counts[c], pa.int64()) for c in RESULT),
-                                   pa.array(failed), pa.array(~failed & (share >= least_content)), pa.array(share)], names=schema.names)
-
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+        for batch in batches:
+            lines = read_lines(batch.column("lines"), batch.column("shared"))
+            content = shared.value.decode(lines) == CONTENT
+            words, repeated = (batch.column(c).to_numpy() for c in ("n_words", "n_repeat_words"))
+            share = np.bincount(lines.document, lines.words * content, batch.num_rows) / np.maximum(words, 1)
+            failed = (words < 50) | (100 * repeated > 50 * words)
+            starts = np.searchsorted(lines.document, np.arange(batch.num_rows))
+            out = np.flatnonzero(~content)
+            places = pa.array((out - starts[lines.document[out]]).astype(np.int32))
+            ends = tx.offsets_of(np.bincount(lines.document[out], minlength=batch.num_rows)).astype(np.int32)
+            yield pa.record_batch([*(batch.column(c) for c in ("doc_id", *COUNTS)), pa.array(failed), pa.array(~failed & (share >= least_content)), pa.array(share),
+                                   pa.ListArray.from_arrays(pa.array(ends), places)], names=schema.names)
+
+    return described.select("doc_id", *COUNTS, "lines", "shared").mapInArrow(run, schema)
 
 
 def run_line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality verdict on every document."""
-    documents = read_table(spark, root, "documents")
-    return judge(documents, fit(documents, read_table(spark, root, "labels")))
+    described = describe(read_table(spark, root, "documents"))
+    return judge(described, fit(described, read_table(spark, root, "labels"))).drop("boilerplate")

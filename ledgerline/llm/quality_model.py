@@ -123,17 +123,21 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """Texts and quality marks of at most ``size`` labelled documents outside the held-out third.
+def labelled_ids(labels: DataFrame, size: int) -> DataFrame:
+    """Ids (doc_id) and quality marks of at most ``size`` labelled documents outside the held-out third.
 
-    The documents are chosen by a hash of their id. An id marked both ways is left out.
+    They are chosen by a hash of the id. An id marked both ways is left out.
     """
-    marks = (
+    return (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most")
         .orderBy(F.xxhash64("doc_id")).limit(size).select("doc_id", "quality")
     )
-    return documents.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("text", "quality")
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """Texts and quality marks of the documents that ``labelled_ids`` chooses."""
+    return documents.select("doc_id", "text").join(F.broadcast(labelled_ids(labels, size)), "doc_id").select("text", "quality")
 
 
 def fit(documents: DataFrame, labels: DataFrame, sample: int = 6000) -> FactorisationMachine:

@@ -95,7 +95,7 @@ def test_texts_that_share_rare_phrases_form_no_candidate_groups(spark):
     near = [(2000 + i, text.replace(text.split()[9], "changed", 1)) for i, text in texts[:50]]
     frame = spark.createDataFrame(texts + near, "doc_id long, text string").repartition(4)
     links = set_join.candidate_links(frame, np.zeros(0, np.uint64), 4, 85)
-    assert 50 <= links.count() < 80
+    assert links.distinct().count() == 50
     groups = {r.doc_id: r.component_id for r in set_join.join_similar(frame).collect()}
     assert groups == {i: i for i, _ in texts} | {2000 + i: i for i in range(50)}
 

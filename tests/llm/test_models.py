@@ -50,10 +50,12 @@ def test_viterbi_finds_the_best_of_all_labellings():
 def test_line_quality_keeps_good_documents(spark, data_dir, documents):
     table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
-    field = line_labels.fit(table, labels)
-    judged = line_labels.judge(table, field).join(labels, "doc_id").where("not base_failed").collect()
+    described = line_labels.describe(table)
+    field = line_labels.fit(described, labels)
+    judged = line_labels.judge(described, field).join(labels, "doc_id").where("not base_failed").collect()
     assert np.mean([r.kept == bool(r.quality) for r in judged]) > 0.95
-    odd = {r.doc_id: r for r in line_labels.judge(documents, field).collect()}
+    odd = {r.doc_id: r for r in line_labels.judge(line_labels.describe(documents), field).collect()}
+    assert line_labels.judge(line_labels.describe(documents.limit(0)), line_labels.fit(described, labels.limit(0))).count() == 0
     assert odd[5].n_words == 0 and odd[5].base_failed and not odd[5].kept
     assert (odd[11].n_words, odd[11].n_dup_lines, odd[11].n_repeat_words) == (360, 29, 360)
     assert odd[12].n_symbols == 7
