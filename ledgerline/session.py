@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +73,33 @@ def new_work_path(spark: SparkSession, job: str) -> str:
     return os.path.join(base, "ledgerline", job, uuid.uuid4().hex)
 
 
+def hadoop_files(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as that file system takes it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place
+
+
+# Folders of the copies that ``materialize`` made in this process and that are still there.
+_copies: list[str] = []
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, the copies that jobs inside have made with :func:`materialize`.
+
+    Results that read them must have been written or collected by then. Copies made
+    elsewhere, results and inputs stay. Jobs that run side by side need a process each.
+    """
+    before = len(_copies)
+    try:
+        yield
+    finally:
+        for path in _copies[before:]:
+            files, place = hadoop_files(spark, path)
+            files.delete(place, True)
+        del _copies[before:]
+
+
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and continue from the written copy.
 
@@ -82,7 +111,8 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    _copies.append(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

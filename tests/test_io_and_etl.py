@@ -2,11 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import etl, reconcile
 from ledgerline.plans.sales import SALES_SCHEMA
+from ledgerline.session import materialize, temporary_copies
 from ledgerline.sources.files import read_csv_text, read_csv_typed, write_csv, write_parquet_counted, write_sections
+from ledgerline.sources.versions import newest_version, read_newest, write_version
 
 
 def test_json_array_round_trip_keeps_nulls_and_repeats(spark, scratch):
@@ -110,15 +113,53 @@ def test_etl_load_replaces_output_and_counts_rows(spark, scratch):
     first = etl.orders_etl_to_parquet(raw_orders(spark), out)["summary"].first()
     again = etl.orders_etl_to_parquet(raw_orders(spark), out)["summary"].first()
     assert first.loaded_records == again.loaded_records == first.transformed_records == 8
-    assert spark.read.parquet(out).count() == 8
-    assert again.output_path == out
+    assert read_newest(spark, out).count() == 8
+    assert again.output_path.startswith(out) and newest_version(spark, out).endswith(again.output_path)
     monthly = os.path.join(scratch, "by_month")
     etl.write_month_partitioned(raw_orders(spark), monthly)
     etl.write_month_partitioned(raw_orders(spark), monthly)
-    back = spark.read.parquet(monthly)
+    back = read_newest(spark, monthly)
     assert back.count() == 8
     assert {r.order_month for r in back.select(F.col("order_month").cast("string")).collect()} == {"2025-01"}
-    assert sorted(f for f in os.listdir(monthly) if not f.startswith(("_", "."))) == ["order_month=2025-01"]
+    folder = newest_version(spark, monthly).removeprefix("file:")
+    assert sorted(f for f in os.listdir(folder) if not f.startswith(("_", "."))) == ["order_month=2025-01"]
+
+
+def test_failed_write_leaves_the_version_before(spark, scratch):
+    path = os.path.join(scratch, "table")
+    write_version(spark.range(5), path)
+    # Some tasks write their rows before another one fails.
+    broken = spark.range(0, 1000, 1, 8).withColumn("id", F.when(F.col("id") < 999, F.col("id")).otherwise(F.raise_error(F.lit("broken"))))
+    with pytest.raises(Exception, match="broken"):
+        write_version(broken, path)
+    assert read_newest(spark, path).count() == 5
+    write_version(spark.range(7), path)
+    assert read_newest(spark, path).count() == 7
+    with pytest.raises(FileNotFoundError):
+        read_newest(spark, os.path.join(scratch, "none"))
+
+
+def test_copies_of_a_finished_job_are_removed(spark, scratch):
+    kept = materialize(spark.range(3))
+    with temporary_copies(spark):
+        inner = materialize(spark.range(4))
+        write_version(inner, os.path.join(scratch, "result"))
+    assert kept.count() == 3 and read_newest(spark, os.path.join(scratch, "result")).count() == 4
+    assert not os.path.exists(inner.inputFiles()[0].removeprefix("file://"))
+
+
+def test_csv_without_quoted_breaks_is_read_by_many_tasks(spark, scratch):
+    path = os.path.join(scratch, "large.csv")
+    with open(path, "w") as file:
+        file.write("name,qty\n" + "".join(f'"say ""{k}""",{k}\n' for k in range(200_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    frame = read_csv_text(spark, path)
+    assert frame.rdd.getNumPartitions() > 2 and frame.count() == 200_000 and frame.where("name = 'say \"7\"'").count() == 1
+    with open(path, "a") as file:
+        file.write('"two\nlines",1\n')
+    frame = read_csv_text(spark, path)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert frame.rdd.getNumPartitions() == 1 and frame.count() == 200_001
 
 
 def test_counted_write_matches_rows(spark, scratch):
