@@ -22,8 +22,8 @@ from ledgerline.functions.money import MONEY, exact_sum, line_total, ratio_half_
 from ledgerline.operators.schema import conform
 from ledgerline.operators.joins import attach_dimension, join_audit, join_audit_from_counts, orphans, with_match_flag
 from ledgerline.operators.ranking import top_n, top_n_per_group
-from ledgerline.session import materialize, new_work_path
-from ledgerline.sources.files import write_sections
+from ledgerline.session import materialize, new_work_path, temporary_copies
+from ledgerline.sources.files import read_section, write_sections
 from ledgerline.tables import read_table
 
 CUSTOMER_SCHEMA = StructType(
@@ -323,9 +323,10 @@ def run_approx_distinct_customers_per_segment(spark: SparkSession, root: str) ->
 
 
 def run_customer_order_analysis(spark: SparkSession, root: str) -> DataFrame:
-    report = customer_order_analysis(read_table(spark, root, "customer_master"), read_table(spark, root, "customer_orders"))
-    write_sections(report.sections, new_work_path(spark, "customer_order_analysis"))
-    return report["summary"]
+    with temporary_copies(spark):
+        report = customer_order_analysis(read_table(spark, root, "customer_master"), read_table(spark, root, "customer_orders"))
+        written = write_sections(report.sections, new_work_path(spark, "customer_order_analysis"))
+    return read_section(spark, written["summary"], report["summary"].schema)
 
 
 def customer_first_order_cohorts(lines: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ from ledgerline.functions.parsing import parse_any_number, parse_utc_timestamp
 from ledgerline.functions.text import is_blank
 from ledgerline.operators.joins import skew_split_join
 from ledgerline.operators.quantiles import exact_quantiles, exact_quantiles_from_counts
-from ledgerline.session import materialize, new_work_path, spread, use_utc
-from ledgerline.sources.files import write_sections
+from ledgerline.session import materialize, new_work_path, spread, temporary_copies, use_utc
+from ledgerline.sources.files import read_section, write_sections
 from ledgerline.sources.jsonl import nested_text, parse_objects
 from ledgerline.tables import read_table
 
@@ -485,10 +485,10 @@ def run_approx_endpoint_latency_median(spark: SparkSession, root: str) -> DataFr
 
 
 def run_api_log_preprocessing(spark: SparkSession, root: str) -> DataFrame:
-    report = preprocess_logs(_lines(spark, root))
-    written = write_sections(report.sections, new_work_path(spark, "api_log_preprocessing"))
-    cleaned = report["cleaned_logs"]
-    return spark.read.schema(cleaned.schema).json(written["cleaned_logs"]).orderBy("timestamp")
+    with temporary_copies(spark):
+        report = preprocess_logs(_lines(spark, root))
+        written = write_sections(report.sections, new_work_path(spark, "api_log_preprocessing"))
+    return read_section(spark, written["cleaned_logs"], report["cleaned_logs"].schema).orderBy("timestamp")
 
 
 def endpoint_daily_error_rate(records: DataFrame) -> DataFrame:

@@ -100,23 +100,22 @@ def anomaly_alerts(lines: DataFrame) -> DataFrame:
 def write_first_arrivals(lines: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Write each non-blank line text once, for its first arrival (smallest line_no).
 
-    Every micro-batch writes the texts that earlier ones haven't written. Should files
-    arrive out of order, an earlier copy is written as well and readers keep it.
+    The stream's state keeps the first arrival of every text, keyed by the text, with the time
+    of the micro-batch that brought it. A micro-batch looks up only its own texts and writes
+    those whose first arrival it brought itself. Should files arrive out of order, an
+    earlier copy is written as well and readers keep it. The state grows with the distinct
+    texts; a session from ``build_session`` keeps it on disk.
     """
+    timed = lines.where(~is_blank("line")).withColumn("batch_time", F.current_timestamp())
+    first = F.min_by(F.struct("line_no", "received_at", "batch_time"), "line_no")
+    found = timed.groupBy("line").agg(first.alias("first"), F.max("batch_time").alias("now"))
+    new = F.col("first.batch_time") == F.col("now")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        found = batch.where(~is_blank("line")).groupBy("line").agg(F.min_by(F.struct("line_no", "received_at"), "line_no").alias("first"))
-        firsts = found.select("line", "first.*")
-        if batch_id:
-            before = lines.sparkSession.read.schema(f"{FIRST_ARRIVALS}, batch_id bigint").parquet(path).where(F.col("batch_id") < batch_id)
-            known = before.groupBy("line").agg(F.min("line_no").alias("known_no"))
-            firsts = firsts.join(known, "line", "left").where("known_no is null or line_no < known_no").drop("known_no")
-        firsts.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.where(new).select("line", "first.line_no", "first.received_at").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch).trigger(availableNow=True).start()
-
-
-FIRST_ARRIVALS = "line string, line_no bigint, received_at timestamp"
+    writer = found.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(write_batch).trigger(availableNow=True).start()
 
 
 def first_arrivals_table(spark: SparkSession, path: str) -> DataFrame:
