@@ -142,3 +142,41 @@ def run_monthly_sales_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def run_product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return product_demand_forecast(_lines(spark, root))
+
+
+def revenue_change_drivers(lines: DataFrame) -> DataFrame:
+    """Why revenue changed: for each month after the first, the effects of volumes, prices and assortment.
+
+    A product sold in both months adds to the volume effect what its new units would have
+    brought at the old mean price, less its old sales, and the rest to the price effect. The
+    sales that products bring or take with them as they come or go are the assortment
+    effect. The effects add up to the change. Lines without product form one product;
+    those without date, quantity or price are left out.
+    """
+    known = lines.where(F.col("date").isNotNull() & F.col("line_total").isNotNull())
+    month = F.trunc(F.col("date").cast("date"), "month")
+    sold = known.groupBy("product", month.alias("m")).agg(F.sum(F.col("quantity").cast("decimal(15,0)")).alias("u"), F.sum("line_total").alias("s"))
+    # Every month is seen twice: as itself and as the month before the next one.
+    sides = F.array(*(F.struct(F.add_months("m", k).alias("m"), *(F.when(F.lit(now == k), F.col(c)).alias(f"{c}{1 - now}") for now in (0, 1) for c in ("u", "s"))) for k in (0, 1)))
+    nothing = F.lit(0).cast("decimal(15,0)")
+    both = sold.select("product", F.inline(sides)).groupBy("product", "m").agg(
+        *(F.coalesce(F.sum(c), nothing).cast("decimal(15,0)").alias(c) for c in ("u0", "u1")),
+        *(F.coalesce(F.sum(c), nothing).cast("decimal(30,4)").alias(c) for c in ("s0", "s1")),
+    )
+    stayed = (F.col("u0") > 0) & (F.col("u1") > 0)
+    at_old_price = (F.col("u1") * F.col("s0")).cast("decimal(30,4)") / F.col("u0")
+    parts = {
+        "previous_sales": F.col("s0"), "sales": F.col("s1"),
+        "volume_effect": F.when(stayed, at_old_price - F.col("s0")), "price_effect": F.when(stayed, F.col("s1") - at_old_price),
+        "assortment_effect": F.when(~stayed, F.col("s1") - F.col("s0")),
+    }
+    monthly = both.groupBy("m").agg(*(F.sum(part).alias(name) for name, part in parts.items()))
+    span = sold.agg(F.min("m").alias("first"), F.max("m").alias("last")).where("last > first")
+    months = span.select(F.explode(F.sequence(F.add_months("first", 1), "last", F.expr("interval 1 month"))).alias("m"))
+    # Quotients have twelve decimals; a first rounding to eight brings ties back.
+    amounts = [F.coalesce(round_half_even(round_half_even(name, 8)).cast("double"), F.lit(0.0)).alias(name) for name in parts]
+    return months.join(monthly, "m", "left").orderBy("m").select(F.date_format("m", "yyyy-MM").alias("month"), *amounts)
+
+
+def run_revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_change_drivers(sales_lines(read_table(spark, root, "retail_sales")))

@@ -536,3 +536,35 @@ def api_incident_report(records: DataFrame, error_rate: float = 0.05) -> DataFra
 
 def run_api_incident_report(spark: SparkSession, root: str) -> DataFrame:
     return api_incident_report(requests(_lines(spark, root)))
+
+
+def endpoint_latency_shifts(frames: LogFrames) -> DataFrame:
+    """The day on which each endpoint became slower or faster, by how much and how clearly.
+
+    A day's level is its exact median latency. An endpoint's days are cut where the levels of
+    both parts lie closest to their own means; ties go to the earliest cut. ``clarity`` is
+    the share of the levels' squared distances that the cut explains, null when all levels
+    are equal. Endpoints with a single day are left out.
+    """
+    kept = frames.flagged.where(F.col("latency_exact").isNotNull()).select("endpoint", iso_day("ts").alias("day"), "latency_exact")
+    levels = exact_quantiles(kept, "latency_exact", {"median": 0.5}, by=["endpoint", "day"])
+    whole = Window.partitionBy("endpoint")
+    before = whole.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    level = F.col("median").cast("double")
+    days = levels.select("endpoint", "day", level.alias("level")).withColumns({
+        "mean": F.avg("level").over(whole), "days": F.count("*").over(whole), "varies": F.min("level").over(whole) < F.max("level").over(whole),
+        "earlier": F.count("*").over(before), "before_ms": F.avg("level").over(before),
+        "after_ms": F.avg("level").over(whole.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)),
+    })
+    # The squared distances that a cut takes away are those of the two means from the common one.
+    explained = F.col("earlier") * F.pow(F.col("before_ms") - F.col("mean"), 2) + (F.col("days") - F.col("earlier")) * F.pow(F.col("after_ms") - F.col("mean"), 2)
+    cuts = days.withColumn("total", F.sum(F.pow(F.col("level") - F.col("mean"), 2)).over(whole)).where("earlier > 0")
+    # Cuts that differ by rounding errors alone are ties.
+    share = F.when(F.col("varies"), explained / F.col("total"))
+    best = F.struct(F.round(-F.coalesce(share, F.lit(0.0)), 12), "day")
+    chosen = cuts.groupBy("endpoint").agg(F.min_by(F.struct(F.col("day").alias("shift_day"), "before_ms", "after_ms", share.alias("clarity")), best).alias("cut"))
+    return chosen.select("endpoint", "cut.*").orderBy("endpoint")
+
+
+def run_endpoint_latency_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return endpoint_latency_shifts(_frames(spark, root, fences=False))

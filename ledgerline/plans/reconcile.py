@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import round_half_even
+from ledgerline.functions.money import as_money, round_half_even
 from ledgerline.operators.diff import keyed_diff, positional_diff
 from ledgerline.plans.sales import SALES_SCHEMA, SalesTotals, _section_rows, rounded_daily, sales_lines, sales_totals
 from ledgerline.sources.files import read_json_arrays, write_json_arrays
@@ -116,3 +116,22 @@ def run_format_equivalence_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def run_keyed_daily_sales_diff(spark: SparkSession, root: str) -> DataFrame:
     return keyed_daily_diff(*_sides(spark, root))
+
+
+def sales_line_differences(json_side: DataFrame, parquet_side: DataFrame) -> DataFrame:
+    """Sales lines that do not occur equally often on both sides, with the revenue at stake.
+
+    Lines are the same when all five columns are equal, nulls included. Their copies are
+    counted before anything is shuffled, so a line that recurs often costs a row a task.
+    """
+    columns = SALES_SCHEMA.fieldNames()
+    signed = [side.select(*columns, *(F.lit(int(name == other)).alias(f"{other}_copies") for other in SIDES)) for name, side in zip(SIDES, (json_side, parquet_side))]
+    counts = [f"{name}_copies" for name in SIDES]
+    copies = signed[0].union(signed[1]).groupBy(*columns).agg(*(F.sum(c).cast("bigint").alias(c) for c in counts))
+    more = F.col("parquet_copies") - F.col("json_copies")
+    at_stake = round_half_even((more * F.col("quantity")).cast("decimal(19,0)") * as_money("price"))
+    return copies.where(more != 0).select(*columns, *counts, at_stake.cast("double").alias("sales_difference"))
+
+
+def run_sales_line_differences(spark: SparkSession, root: str) -> DataFrame:
+    return sales_line_differences(*_sides(spark, root))

@@ -320,3 +320,25 @@ def test_values_are_exact(spark):
     assert logs.response_time_median(logs.preprocess(one)).first().median == 1e19
     one = spark.createDataFrame([(0, "g", dt.datetime(2026, 3, 1), record("1.1234567891"))], df.schema)
     assert logs.response_time_median(logs.preprocess(one)).first().median == 1.1234567891
+
+
+def test_latency_shifts_equal_all_cuts(spark):
+    # Latencies made up for the test: one endpoint gets slower, one has ties, one never changes, one has a single day.
+    levels = {"/slow": [10, 12, 11, 30, 33, 31, 29], "/ties": [1, 2, 1], "/same": [0.1, 0.1, 0.1], "/once": [4], "/two": [5, 3]}
+    lines = [json.dumps({"timestamp": f"2026-01-{d + 1:02d}T00:00:0{k}Z", "endpoint": e, "method": "GET", "status": 200, "response_time_ms": v + k - 1})
+             for e, days in levels.items() for d, v in enumerate(days) for k in range(3)]
+    frame = spark.createDataFrame([(k, "f", None, line) for k, line in enumerate(lines)], "line_no long, source_file string, received_at timestamp, line string")
+    got = {r.endpoint: tuple(r)[1:] for r in logs.endpoint_latency_shifts(logs.preprocess(frame)).collect()}
+
+    def spread(part):
+        return sum((v - sum(part) / len(part)) ** 2 for v in part)
+
+    want = {}
+    for endpoint, days in levels.items():
+        if len(days) > 1:
+            cut = min(range(1, len(days)), key=lambda c: (round(spread(days[:c]) + spread(days[c:]), 9), c))
+            least = spread(days[:cut]) + spread(days[cut:])
+            want[endpoint] = (f"2026-01-{cut + 1:02d}", sum(days[:cut]) / cut, sum(days[cut:]) / (len(days) - cut), None if len(set(days)) == 1 else 1 - least / spread(days))
+    assert got.keys() == want.keys()
+    for endpoint, row in want.items():
+        assert got[endpoint][0] == row[0] and got[endpoint][1:] == pytest.approx(row[1:])
