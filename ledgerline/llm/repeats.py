@@ -2,10 +2,11 @@
 
 Every suffix of a text is a run of words from some position to the end. Only suffixes at
 chosen positions are kept: in each window, the position whose next words hash lowest, so
-equal windows choose the same one. A suffix goes to the group of its prefix, so all
-suffixes with one prefix are searched by one task, however frequent it is. There, the
-windows around them are matched by hash, as the nodes of a suffix tree at that depth
-would be. All places of a window but the first are repeats.
+equal windows choose the same one. A suffix goes to the group of its prefix, which has
+variable length: a short one as a rule, and the whole window where so many suffixes begin
+alike that one task would get too many of them. In a group, the windows are matched by
+hash, as the nodes of a suffix tree at that depth would be. All places of a window but the
+first are repeats.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm import text as tx
+from ledgerline.session import materialize
 from ledgerline.tables import read_table
 
 # A null doc_id counts as the smallest one.
@@ -27,6 +29,8 @@ NO_ID = np.iinfo(np.int64).min
 # A suffix: hash of its prefix, where the windows around it start, how far before the suffix
 # the first one does, and how many follow one another.
 SUFFIX = np.dtype([("prefix", "<u8"), ("doc", "<i8"), ("version", "<i4"), ("start", "<i4"), ("back", "u1"), ("windows", "u1")])
+# Suffixes in the counted documents from which a prefix may be frequent.
+LEAST_FREQUENT = 200
 SPAN = np.dtype([("doc", "<i8"), ("version", "<i4"), ("start", "<i4"), ("end", "<i4")])
 
 
@@ -85,6 +89,50 @@ def suffixes(texts: pa.Array, doc: np.ndarray, version: np.ndarray, size: int) -
     return found, window, settled
 
 
+def deal(found: np.ndarray, windows: np.ndarray, frequent: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes and their groups. Those with a prefix in the sorted ``frequent`` become one for each window."""
+    if not len(found):
+        return found, np.zeros(0, np.int64)
+    often = np.zeros(len(found), bool)
+    if len(frequent):
+        often = frequent[np.minimum(np.searchsorted(frequent, found["prefix"]), len(frequent) - 1)] == found["prefix"]
+    parts = np.where(often, found["windows"], 1).astype(np.int64)
+    row = np.repeat(np.arange(len(found)), parts)
+    step = np.arange(len(row)) - tx.offsets_of(parts)[row]
+    out = found[row]
+    out["start"] += step.astype(np.int32)
+    out["back"] -= step.astype(np.uint8)
+    out["windows"] = np.where(often[row], 1, out["windows"])
+    whole = tx.mix(windows[tx.offsets_of(out["windows"].astype(np.int64))[:-1]])
+    return out, (np.where(often[row], whole, out["prefix"]) % np.uint64(groups)).astype(np.int64)
+
+
+def frequent_prefixes(documents: DataFrame, size: int, groups: int) -> np.ndarray:
+    """Prefixes with a sixteenth of a group's fair share of suffixes or more, so at most 16 for each group.
+
+    They are counted in one document of 16, chosen by hash. The count only evens out the
+    groups; what is found doesn't depend on it.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in tx.slices(batches):
+            doc = np.arange(part.num_rows)
+            found, _, _ = suffixes(part.column("text"), doc, doc, size)
+            prefix, number = np.unique(found["prefix"], return_counts=True)
+            # All others are counted together.
+            several = number > 1
+            names = np.append(prefix[several].view(np.int64), 0)
+            yield pa.record_batch([pa.array(names), pa.array(np.append(number[several], number[~several].sum())), pa.array(np.append(several[several], False))],
+                                  names=["prefix", "number", "named"])
+
+    chosen = documents.where(F.pmod(F.xxhash64("doc", "version"), F.lit(16)) == 0).select("text")
+    found = chosen.mapInArrow(count, "prefix long, number long, named boolean")
+    counts = materialize(found.groupBy("prefix", "named").agg(F.sum("number").alias("number")), "repeats")
+    share = (counts.agg(F.sum("number")).first()[0] or 0) / (16 * groups)
+    often = counts.where(F.col("named") & (F.col("number") >= max(share, LEAST_FREQUENT)))
+    return np.sort(often.select("prefix").toArrow()["prefix"].to_numpy().view(np.uint64))
+
+
 def repeated_windows(found: np.ndarray, windows: np.ndarray, size: int) -> np.ndarray:
     """Spans of the windows in one group of suffixes that occur at an earlier place too."""
     order = np.argsort(found["prefix"], kind="stable")
@@ -116,6 +164,7 @@ def repeated_windows(found: np.ndarray, windows: np.ndarray, size: int) -> np.nd
 def repeated_spans(documents: DataFrame, size: int) -> DataFrame:
     """Word spans to remove: doc, version, start, end. ``documents`` has doc, version and text."""
     groups = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_prefixes(documents, size, groups))
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.slices(batches):
@@ -126,7 +175,7 @@ def repeated_spans(documents: DataFrame, size: int) -> DataFrame:
             once[1:] = (doc[order[1:]] != doc[order[:-1]]) | (version[order[1:]] != version[order[:-1]])
             order = order[once]
             found, windows, settled = suffixes(part.column("text").take(pa.array(order)), doc[order], version[order], size)
-            group = (found["prefix"] % np.uint64(groups)).astype(np.int64)
+            found, group = deal(found, windows, frequent.value, groups)
             order = np.argsort(group, kind="stable")
             windows, lengths = tx.ragged_take(windows, tx.offsets_of(found["windows"].astype(np.int64)), order)
             names, first = np.unique(group[order], return_index=True)

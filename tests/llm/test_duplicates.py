@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from ledgerline.llm import line_dedup, repeats, set_join
 from ledgerline.llm.components import connected_components
@@ -104,3 +105,31 @@ def test_long_texts_have_exact_set_sizes():
     words_ = [f"{i:x}" for i in range(1_500_000)]
     _, counts = set_join.gram_sets(pa.array(["a b", " ".join(words_), "", "a b c d a b c d a"]), 4)
     assert counts.tolist() == [1, 1_499_997, 0, 4]
+
+
+def test_suffixes_with_one_frequent_prefix_are_dealt_to_all_groups(spark, monkeypatch):
+    # Made-up notices that all begin alike; the first 40 are there twice.
+    start = "this page was last changed by one of our authors on day"
+    texts = [f"{start} {k} of the year when {k * 7} readers had seen it at least {k % 5} times or more" for k in range(3000)]
+    texts += [f"note {k} {t}" for k, t in enumerate(texts[:40])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(repeats, "LEAST_FREQUENT", 20)
+    prepared = frame.select(F.col("doc_id").alias("doc"), F.lit(0).alias("version"), "text")
+    frequent = repeats.frequent_prefixes(prepared, 20, 4)
+    assert 0 < len(frequent) <= 64
+    numbers = np.arange(3000)
+    found, windows, _ = repeats.suffixes(pa.array(texts[:3000]), numbers, numbers * 0, 20)
+    _, together = repeats.deal(found, windows, frequent[:0], 4)
+    dealt, apart = repeats.deal(found, windows, frequent, 4)
+    assert dealt["windows"].sum() == len(windows) == found["windows"].sum()
+    assert np.bincount(apart, minlength=4).max() < 0.4 * len(apart) and np.bincount(together).max() > 0.4 * len(together)
+    first = {}
+    for doc, text in enumerate(texts):
+        w = words(text)
+        for i in range(len(w) - 19):
+            first.setdefault(tuple(w[i:i + 20]), (doc, i))
+    want = {}
+    for doc, text in enumerate(texts):
+        w = words(text)
+        want[doc] = len({k for i in range(len(w) - 19) if first[tuple(w[i:i + 20])] != (doc, i) for k in range(i, i + 20)})
+    assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(frame).collect()} == want and sum(v > 0 for v in want.values()) == 40
