@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.running import with_running_totals
+
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """First ``n`` rows in ``order``; ties at the cut are resolved by ``order`` itself.
@@ -30,10 +32,5 @@ def top_n_per_group(
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Number rows 1..N in ``order``, which must be a total order.
-
-    Meant for report sections that are already aggregated (one row per day,
-    category or product): numbering needs all rows in one sorted run, which is
-    cheap for such tables but not for row-level data.
-    """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    """Number rows 1..N in ``order``, which must be a total order; no task sorts all rows."""
+    return with_running_totals(df.withColumn("_one", F.lit(1)), order, {name: "_one"}).drop("_one")

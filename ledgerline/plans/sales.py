@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, DoubleType
 
@@ -255,7 +255,8 @@ def _section_rows(lines: Lines, n: int = 3) -> dict[str, DataFrame]:
     cats = with_position(category_totals(lines), [F.col("sales_exact").desc(), F.col("category").asc()]).select(
         F.col("category").alias("label"), "sales_exact", F.lit(None).cast("bigint").alias("quantity"), "position"
     )
-    tops = with_position(top_product_totals(lines, n), product_order()).select(
+    place = F.row_number().over(Window.orderBy(*product_order())).cast("bigint")
+    tops = top_product_totals(lines, n).withColumn("position", place).select(
         F.col("product").alias("label"), "sales_exact", "quantity", "position"
     )
     return {"daily_sales": daily, "category_sales": cats, "top_products": tops}
