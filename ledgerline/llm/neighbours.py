@@ -2,11 +2,15 @@
 
 The neighbour graph of a sample is cut into parts of equal size with few edges between
 them. A small neural classifier learns the part from the vector; it deals out all vectors
-and sends each query to its most probable parts, whose vectors are ranked exactly.
+and sends each query to its most probable parts, whose vectors are ranked exactly. Parts that
+are too large for one task are cut again in the same way, each by a classifier of its own. How
+many parts a query needs is learned from the data: few where vectors form clusters, and most of
+them where near vectors are hardly nearer than others.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,8 +22,13 @@ from pyspark.sql import functions as F
 from ledgerline.session import materialize
 from ledgerline.tables import read_table
 
-# Vectors ranked together in one task.
+# Vectors ranked together in one task. Parts with more are cut again.
 CELL_ROWS = 20_000
+# Times that parts may be cut again. It is reached only where vectors are too alike to be told apart;
+# such a part is searched in several tasks.
+LEVELS = 4
+# Smallest number of vectors that a part is meant to have.
+PART_ROWS = 500
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -82,6 +91,11 @@ class Router:
     def scores(self, vectors: np.ndarray) -> np.ndarray:
         return np.maximum(vectors @ self.hidden + self.hidden_bias, 0) @ self.output + self.output_bias
 
+    def most_probable(self, vectors: np.ndarray, probes: int) -> pa.Array:
+        """The ``probes`` most probable parts of each vector."""
+        best = np.argsort(-self.scores(vectors), axis=1, kind="stable")[:, :probes]
+        return pa.array(best.astype(np.int32).tolist(), pa.list_(pa.int32()))
+
 
 def learn(vectors: np.ndarray, parts: int, recall: float, degree: int = 10, width: int = 128, epochs: int = 40) -> Router:
     """Cut the neighbour graph of a sample, train the classifier and choose the number of probes.
@@ -124,7 +138,56 @@ def matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.99, sample: int = 4096) -> DataFrame:
+def number_of_parts(rows: int, sample: int) -> int:
+    return 2 ** int(np.log2(np.clip(rows / PART_ROWS, 1, max(sample / 32, 1))))
+
+
+ROUTED = "part string, vec_id long, vector array<double>, vector_hash long, pieces array<int>"
+
+
+def follow(routed: DataFrame) -> DataFrame:
+    """One row for each piece that a vector goes to, named by the path of parts that leads there."""
+    return routed.withColumn("piece", F.explode("pieces")).select(F.concat_ws(".", "part", "piece").alias("part"), "vec_id", "vector", "vector_hash")
+
+
+def cut_large_parts(placed: DataFrame, sent: DataFrame, recall: float, sample: int, cell_rows: int) -> tuple[DataFrame, DataFrame] | None:
+    """Cut each part of more than ``cell_rows`` vectors again, and send its queries on to their most probable pieces.
+
+    One task for each such part learns its classifier, from about ``sample`` of its vectors.
+    Returns the vectors and queries in their new parts, or None where no part is too large.
+    """
+    sizes = placed.groupBy("part").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > cell_rows)
+    large = materialize(sizes.withColumn("slices", F.ceil(F.col("size") / cell_rows).cast("int")), "neighbours")
+    if large.isEmpty():
+        return None
+
+    def train(rows: pa.Table) -> pa.Table:
+        router = learn(unit(matrix(rows["vector"].combine_chunks())), number_of_parts(rows["size"][0].as_py(), min(sample, len(rows))), recall)
+        return pa.table({"part": rows["part"][:1], "router": pa.array([pickle.dumps(router)], pa.binary())})
+
+    share = F.pmod(F.xxhash64("vector_hash", "part"), F.lit(2 ** 31)) / 2 ** 31
+    chosen = placed.join(large, "part").where(share < F.lit(sample) / F.col("size")).select("part", "size", "vector")
+    routers = materialize(chosen.groupBy("part").applyInArrow(train, "part string, router binary"), "neighbours")
+    copies = routers.join(large, "part").select("part", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "router")
+
+    def deal(rows: DataFrame, probes: int | None) -> DataFrame:
+        def run(group: pa.Table, router: pa.Table) -> pa.Table:
+            group = group.drop_columns(["slice"])
+            if not len(group):
+                return group.append_column("pieces", pa.array([], pa.list_(pa.int32())))
+            vectors = unit(matrix(group["vector"].combine_chunks()))
+            # Without any sampled vector the part stays whole.
+            known = pickle.loads(router["router"][0].as_py()) if len(router) else learn(vectors, 1, recall)
+            return group.append_column("pieces", known.most_probable(vectors, probes or known.probes))
+
+        sliced = rows.join(large, "part").select(*rows.columns, F.pmod("vector_hash", "slices").cast("int").alias("slice"))
+        dealt = sliced.groupBy("part", "slice").cogroup(copies.groupBy("part", "slice")).applyInArrow(run, ROUTED)
+        return rows.join(large, "part", "left_anti").unionByName(follow(dealt))
+
+    return materialize(deal(placed, 1), "neighbours"), materialize(deal(sent, None), "neighbours")
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.99, sample: int = 4096, cell_rows: int = CELL_ROWS) -> DataFrame:
     """The ``k`` vectors of largest cosine found for each query.
 
     Both frames have vec_id and embedding. Rows with a null id, or whose vector is null, zero
@@ -132,8 +195,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
     query's own id is no candidate. Ties go to the smaller vec_id. An id with several vectors
     is searched for with each of them. Other columns are ignored.
 
-    The classifier learns from at most ``sample`` vectors, chosen by a hash. Equal vectors are
-    searched once, and only their ``k + 1`` smallest ids can be results.
+    The first classifier learns from at most ``sample`` vectors, chosen by a hash, and so does that
+    of each part with more than ``cell_rows`` vectors. Equal vectors are searched once, and only
+    their ``k + 1`` smallest ids can be results.
 
     Returns query_id, rank (from 1), vec_id, score (the cosine in double precision).
     """
@@ -153,29 +217,28 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
     total = base.count()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    parts = 2 ** int(np.log2(np.clip(total / 500, 1, sample / 32)))
-    shared = spark.sparkContext.broadcast(learn(unit(matrix(chosen)), parts, recall))
+    router = learn(unit(matrix(chosen)), number_of_parts(total, sample), recall)
+    shared = spark.sparkContext.broadcast(router)
 
-    def assign(probes: int | None) -> object:
+    def assign(probes: int) -> object:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    scores = shared.value.scores(unit(matrix(batch.column("vector"))))
-                    best = np.argsort(-scores, axis=1, kind="stable")[:, :probes or shared.value.probes]
-                    yield batch.append_column("parts", pa.array(best.astype(np.int32).tolist(), pa.list_(pa.int32())))
+                    yield batch.append_column("pieces", shared.value.most_probable(unit(matrix(batch.column("vector"))), probes))
         return run
 
-    schema = "vec_id long, vector array<double>, vector_hash long, parts array<int>"
-    placed = materialize(base.mapInArrow(assign(1), schema).withColumn("part", F.col("parts")[0]).drop("parts"), "neighbours")
-    # One row for each part.
-    cells = F.broadcast(placed.groupBy("part").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("cells")))
-    stored = placed.join(cells, "part").select("part", F.pmod(F.xxhash64("vec_id"), "cells").cast("int").alias("cell"), "vec_id", "vector")
+    start = [F.lit(None).cast("string").alias("part"), "vec_id", "vector", "vector_hash"]
     distinct = asked.groupBy("vector_hash").agg(F.min("vec_id").alias("vec_id"), F.any_value("vector").alias("vector"))
-    sent = (
-        distinct.select("vec_id", "vector", "vector_hash").mapInArrow(assign(None), schema)
-        .select("vector_hash", "vector", F.explode("parts").alias("part")).join(cells, "part")
-        .select("part", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"), "vector_hash", "vector")
-    )
+    placed = materialize(follow(base.select(*start).mapInArrow(assign(1), ROUTED)), "neighbours")
+    sent = follow(distinct.select(*start).mapInArrow(assign(router.probes), ROUTED))
+    for _ in range(LEVELS):
+        deeper = cut_large_parts(placed, sent, recall, sample, cell_rows)
+        if not deeper:
+            break
+        placed, sent = deeper
+    cells = materialize(placed.groupBy("part").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("cells")), "neighbours")
+    stored = placed.join(cells, "part").select("part", F.pmod(F.xxhash64("vec_id"), "cells").cast("int").alias("cell"), "vec_id", "vector")
+    sent = sent.join(cells, "part").select("part", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"), "vector_hash", "vector")
 
     def rank(query: pa.Table, candidates: pa.Table) -> pa.Table:
         found = {"vector_hash": [], "vec_id": [], "score": []}

@@ -6,6 +6,7 @@ import textwrap
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import licences, line_labels, neighbours, quality_model
@@ -61,14 +62,15 @@ def test_line_quality_keeps_good_documents(spark, data_dir, documents):
     assert odd[12].n_symbols == 7
 
 
-def test_nearest_vectors_against_brute_force(spark):
+@pytest.mark.parametrize("limits", [{}, {"sample": 256, "cell_rows": 100}], ids=["cut once", "cut again"])
+def test_nearest_vectors_against_brute_force(spark, limits):
     random.seed(3)
     vectors = [(i, [random.gauss(0, 1) + 3 * (i % 7 == k) for k in range(8)]) for i in range(1500)]
     vectors += [(k, [1.0] * 8) for k in range(2000, 2300)]
     odd = [(3000, None), (3001, [0.0] * 8), (3002, [math.nan] * 8), (3003, [None] * 8), (None, [1.0] * 8), (1, vectors[1][1])]
     frame = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>").withColumn("rank", F.lit(1))
     got = {}
-    for r in neighbours.nearest(frame, frame.where("vec_id % 50 = 0")).collect():
+    for r in neighbours.nearest(frame, frame.where("vec_id % 50 = 0"), **limits).collect():
         got.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
     ids, matrix = np.array([v[0] for v in vectors]), np.array([v[1] for v in vectors])
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
