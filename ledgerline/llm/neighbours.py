@@ -27,6 +27,8 @@ CELL_ROWS = 20_000
 # Times that parts may be cut again. It is reached only where vectors are too alike to be told apart;
 # such a part is searched in several tasks.
 LEVELS = 4
+# Vectors on which the number of parts that a query needs is measured.
+MEASURED = 256
 # Smallest number of vectors that a part is meant to have.
 PART_ROWS = 500
 
@@ -150,6 +152,35 @@ def follow(routed: DataFrame) -> DataFrame:
     return routed.withColumn("piece", F.explode("pieces")).select(F.concat_ws(".", "part", "piece").alias("part"), "vec_id", "vector", "vector_hash")
 
 
+def probes_needed(placed: DataFrame, router: Router, asked: np.ndarray, recall: float, k: int) -> int:
+    """Parts to visit for ``recall`` of the ``k`` nearest vectors, measured on the unit vectors ``asked`` against the whole table.
+
+    Neighbours within a sample are farther away than these, and would ask for more parts.
+    """
+    def closest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, parts = np.full((len(asked), k), -np.inf), np.zeros((len(asked), k), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                near = asked @ unit(matrix(batch.column("vector"))).T
+                # The vector itself and its copies are always found.
+                near[near > 1 - 1e-9] = -np.inf
+                scores = np.hstack([scores, near])
+                parts = np.hstack([parts, np.broadcast_to(batch.column("part").cast(pa.int64()).to_numpy(), near.shape)])
+                best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                scores, parts = np.take_along_axis(scores, best, 1), np.take_along_axis(parts, best, 1)
+        query, column = np.nonzero(np.isfinite(scores))
+        yield pa.record_batch([pa.array(query), pa.array(parts[query, column]), pa.array(scores[query, column])], names=["query", "part", "score"])
+
+    by_nearness = Window.partitionBy("query").orderBy(F.desc("score"), "part")
+    found = placed.select("part", "vector").mapInArrow(closest, "query long, part long, score double")
+    nearest_parts = found.withColumn("place", F.row_number().over(by_nearness)).where(F.col("place") <= k).select("query", "part").toArrow()
+    if not len(nearest_parts):
+        return router.probes
+    order = np.argsort(np.argsort(-router.scores(asked), axis=1, kind="stable"), axis=1)
+    needed = np.sort(order[nearest_parts["query"].to_numpy(), nearest_parts["part"].to_numpy()])
+    return int(needed[int(np.ceil(recall * len(needed))) - 1]) + 1
+
+
 def cut_large_parts(placed: DataFrame, sent: DataFrame, recall: float, sample: int, cell_rows: int) -> tuple[DataFrame, DataFrame] | None:
     """Cut each part of more than ``cell_rows`` vectors again, and send its queries on to their most probable pieces.
 
@@ -230,7 +261,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
     start = [F.lit(None).cast("string").alias("part"), "vec_id", "vector", "vector_hash"]
     distinct = asked.groupBy("vector_hash").agg(F.min("vec_id").alias("vec_id"), F.any_value("vector").alias("vector"))
     placed = materialize(follow(base.select(*start).mapInArrow(assign(1), ROUTED)), "neighbours")
-    sent = follow(distinct.select(*start).mapInArrow(assign(router.probes), ROUTED))
+    probes = probes_needed(placed, router, unit(matrix(chosen[:MEASURED])), recall, k)
+    sent = follow(distinct.select(*start).mapInArrow(assign(probes), ROUTED))
     for _ in range(LEVELS):
         deeper = cut_large_parts(placed, sent, recall, sample, cell_rows)
         if not deeper:
