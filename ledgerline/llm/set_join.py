@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ COLUMNS = 2048
 # N-grams left out of the parts: at most so many, the most frequent of those in so many sets.
 MOST_FREQUENT = 1 << 17
 FREQUENT = 50
+# Parts are compared in so many turns, so that only those of one turn are on disk at a time.
+TURNS = 2
 
 
 def gram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +213,7 @@ def candidate_links(documents: DataFrame, frequent: np.ndarray, size: int, perce
     blocks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterable[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
         for part in tx.slices(batches):
             grams, counts = gram_sets(part.column("text"), size)
             sets = fingerprints(grams, counts)
@@ -221,6 +224,7 @@ def candidate_links(documents: DataFrame, frequent: np.ndarray, size: int, perce
             grams, counts = tx.ragged_take(grams, tx.offsets_of(counts), sparse)
             others, _ = signatures(grams, counts, counts, sets[sparse], percent, last=True)
             records = np.concatenate([records, others])
+            records = records[(records["signature"] >> 40) % TURNS == turn]
             yield tx.in_blocks(records["signature"] % blocks, records)
 
     def match(table: pa.Table) -> pa.Table:
@@ -241,8 +245,11 @@ def candidate_links(documents: DataFrame, frequent: np.ndarray, size: int, perce
         links = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    signed = documents.select("text").mapInArrow(sign, "block int, records binary")
-    return signed.groupBy("block").applyInArrow(match, "a long, b long")
+    def links(turn: int) -> DataFrame:
+        signed = documents.select("text").mapInArrow(lambda batches: sign(batches, turn), "block int, records binary")
+        return materialize(signed.groupBy("block").applyInArrow(match, "a long, b long"), "set_join")
+
+    return reduce(DataFrame.union, [links(turn) for turn in range(TURNS)])
 
 
 def product_links(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
@@ -347,11 +354,17 @@ def keep_one_each(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
 
     All columns are kept. Rows that agree in doc_id and text count as copies too.
     """
-    rows = tx.carry(documents).withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    groups = join_similar(documents, size, percent)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
-    chosen = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")), "left_semi")
-    return tx.restore(chosen.dropDuplicates(["doc_id", "text_hash"]), documents.columns)
+    # Rows are dealt by one hash of both keys, which serves the join and the search for copies: texts are shuffled once.
+    row = F.xxhash64("doc_id", "text_hash")
+    rows = tx.carry(documents).withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit("")))).withColumn("row", row)
+    groups = join_similar(documents, size, percent).withColumn("row", row)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("row").alias("kept_row"), F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    same = (F.col("row") == F.col("kept_row")) & (F.col("text_hash") == F.col("kept_hash"))
+    # Written without an equality of doc_id, by which Spark would deal the rows as well.
+    same_id = F.when(F.col("doc_id").isNull(), F.col("kept_id").isNull()).otherwise(F.col("doc_id") == F.col("kept_id"))
+    chosen = rows.join(kept, same & same_id, "left_semi")
+    return tx.restore(chosen.dropDuplicates(["row", "doc_id", "text_hash"]), documents.columns)
 
 
 def run_similar_documents(spark: SparkSession, root: str) -> DataFrame:

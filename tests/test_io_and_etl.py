@@ -1,13 +1,14 @@
 """Round trips through the readers and writers, and the ETL on made-up rows."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import etl, reconcile
 from ledgerline.plans.sales import SALES_SCHEMA
-from ledgerline.session import materialize, temporary_copies
+from ledgerline.session import SHUFFLE_CLEANUP, materialize, temporary_copies
 from ledgerline.sources.files import read_csv_text, read_csv_typed, write_csv, write_parquet_counted, write_sections
 from ledgerline.sources.versions import newest_version, read_newest, write_version
 
@@ -165,3 +166,21 @@ def test_csv_without_quoted_breaks_is_read_by_many_tasks(spark, scratch):
 def test_counted_write_matches_rows(spark, scratch):
     df = spark.range(1234).withColumn("k", F.col("id") % 7).orderBy("k")
     assert write_parquet_counted(df, os.path.join(scratch, "n")) == 1234
+
+
+def test_shuffled_files_go_once_a_copy_is_written(spark):
+    # Blocks are listed by the disk manager of the one process that local mode has.
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffled()
+    setting = spark.conf.get(SHUFFLE_CLEANUP, None)
+    copy = materialize(spark.range(1000).repartition(3, "id"))
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert copy.count() == 1000 and spark.conf.get(SHUFFLE_CLEANUP, None) == setting
