@@ -3,13 +3,14 @@
 import os
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import etl, reconcile
 from ledgerline.plans.sales import SALES_SCHEMA
 from ledgerline.session import SHUFFLE_CLEANUP, materialize, temporary_copies
-from ledgerline.sources.files import read_csv_text, read_csv_typed, write_csv, write_parquet_counted, write_sections
+from ledgerline.sources.files import _json_arrays, read_csv_text, read_csv_typed, write_csv, write_parquet_counted, write_sections
 from ledgerline.sources.versions import newest_version, read_newest, write_version
 
 
@@ -29,6 +30,19 @@ def test_json_array_round_trip_keeps_nulls_and_repeats(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_json_arrays_are_written_without_being_held():
+    taken = []
+
+    def batches():
+        for first in range(0, 12, 3):
+            taken.append(first)
+            yield pa.record_batch([pa.array([str(first + k) for k in range(3)])], names=["json"])
+
+    lines = _json_arrays(batches(), records_per_file=5)
+    assert next(lines).column(0).to_pylist() == ["[0,", "1,", "2,"] and taken == [0, 3]
+    assert [line for batch in lines for line in batch.column(0).to_pylist()] == ["3,", "4]", "[5,", "6,", "7,", "8,", "9]", "[10,", "11]"]
+
+
 def test_csv_reads_by_header_name_with_quotes(spark, scratch):
     path = os.path.join(scratch, "orders.csv")
     with open(path, "w") as fh:
