@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from ledgerline.functions.parsing import TIMESTAMP_PATTERN
 from ledgerline.streaming import logs as streams
 from ledgerline.streaming.sinks import batch_results, versioned_upsert
 
@@ -122,3 +123,10 @@ def test_streams_read_folder_tables_in_any_order(spark, scratch, data_dir):
     table.repartition(8, "line").write.parquet(os.path.join(scratch, "api_log_lines.parquet"))
     for run in (streams.run_log_stream_minute_counts, streams.run_log_stream_hourly_health, streams.run_log_stream_dedup):
         assert run(spark, scratch).collect() == run(spark, f"{data_dir}/sf0.001").collect()
+
+
+def test_each_timestamp_is_read_once(spark):
+    # Made-up gateway log line.
+    lines = spark.createDataFrame([(1, "g", T0, record("2026-03-01T12:00:00Z"))], SCHEMA)
+    plan = streams.clean_records(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(TIMESTAMP_PATTERN) == 1
