@@ -43,6 +43,16 @@ def test_json_arrays_are_written_without_being_held():
     assert [line for batch in lines for line in batch.column(0).to_pylist()] == ["3,", "4]", "[5,", "6,", "7,", "8,", "9]", "[10,", "11]"]
 
 
+def test_sides_agree_across_array_files(spark, scratch):
+    days = [f"2025-01-{day:02d}" for day in range(1, 29)]
+    sales = spark.createDataFrame([(day, "Mug", "Home", 2, 3.5) for day in days], SALES_SCHEMA).coalesce(1)
+    path = os.path.join(scratch, "arrays")
+    reconcile.export_json_arrays(sales, path, records_per_file=10)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 3
+    summary = reconcile.reconcile(reconcile.read_sales_json(spark, path), sales)["summary"].first()
+    assert tuple(summary) == (28, 28, True)
+
+
 def test_csv_reads_by_header_name_with_quotes(spark, scratch):
     path = os.path.join(scratch, "orders.csv")
     with open(path, "w") as fh:
